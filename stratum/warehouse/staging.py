@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ..functions import json as J
 from ..functions.text import truncate_text
 from ..operators.history import (
+    append_changes,
     group_versions_from_loads,
     scd2_merge,
     scd2_merge_groups,
@@ -196,19 +197,38 @@ PRACTICE_LIMITS = {
 }
 
 
-def stage_practices(raw_practices: DataFrame) -> Staged:
-    """Versioned internships: a version opens when title or description change."""
+def practice_snapshots(raw_practices: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per load, one row per internship id (latest load_ts, then page, then
+    greater title and description); and the rows breaking column limits."""
     ok, bad = split_violations(raw_practices, PRACTICE_LIMITS)
     ok = ok.withColumn("load", F.to_date("load_ts"))
     snaps = first_per_key(
         ok, ["id", "load"], [desc("load_ts"), desc("page"), desc("title"), desc("description")]
     )
+    return snaps, bad
+
+
+def _practice_columns(df: DataFrame) -> list[str]:
+    return [c for c in df.columns if c not in ("load_ts", "page", "load")]
+
+
+def stage_practices(raw_practices: DataFrame) -> Staged:
+    """Versioned internships: a version opens when title or description change."""
+    snaps, bad = practice_snapshots(raw_practices)
     v = versions_from_loads(snaps, ["id"], "load", ["title", "description"])
-    cols = [c for c in raw_practices.columns if c not in ("load_ts", "page")]
-    rows = v.select(*cols, F.col("load_ts").alias("valid_from"), "is_current")
+    rows = v.select(*_practice_columns(snaps), F.col("load_ts").alias("valid_from"), "is_current")
     return Staged(rows, bad)
 
 
+def merge_practices(target: DataFrame | None, load_rows: DataFrame) -> DataFrame:
+    """Next state of the internship table after one load's records."""
+    snaps, _ = practice_snapshots(load_rows)
+    batch = snaps.select(*_practice_columns(snaps), F.col("load_ts").alias("valid_from"))
+    if target is None:
+        return batch.withColumn("is_current", F.lit(True))
+    return scd2_merge(target, batch, ["id"], ["title", "description"])
+
+
 # ---------------------------------------------------------------- unit course lists
 
 def unit_course_records(raw_units: DataFrame) -> Staged:
@@ -276,8 +296,12 @@ def listing_records(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def stage_online_courses(pages: DataFrame) -> Staged:
-    """Versioned online courses tracking title, institution and topics."""
+ONLINE_TRACKED = ["title", "institution", "topic_with_online_course"]
+
+
+def online_course_snapshots(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per load, one record per online-course id (from the page with the
+    latest fetched_at, then greater run and page); and the failed pages."""
     recs, bad = listing_records(pages)
     r = F.col("_rec")
     snap = recs.select(
@@ -293,7 +317,13 @@ def stage_online_courses(pages: DataFrame) -> Staged:
     snaps = first_per_key(
         snap, ["id", "load"], [desc("fetched_at"), desc("run_id"), desc("page"), desc("_rec_n")]
     )
-    v = versions_from_loads(snaps, ["id"], "load", ["title", "institution", "topic_with_online_course"])
+    return snaps, bad
+
+
+def stage_online_courses(pages: DataFrame) -> Staged:
+    """Versioned online courses tracking title, institution and topics."""
+    snaps, bad = online_course_snapshots(pages)
+    v = versions_from_loads(snaps, ["id"], "load", ONLINE_TRACKED)
     rows = v.select(
         "id", "institution", "title", "topic_with_online_course",
         F.col("fetched_at").alias("valid_from"), "is_current",
@@ -301,6 +331,17 @@ def stage_online_courses(pages: DataFrame) -> Staged:
     return Staged(rows, bad)
 
 
+def merge_online_courses(target: DataFrame | None, load_pages: DataFrame) -> DataFrame:
+    """Next state of the online-course table after one load's pages."""
+    snaps, _ = online_course_snapshots(load_pages)
+    batch = snaps.select(
+        "id", "institution", "title", "topic_with_online_course", F.col("fetched_at").alias("valid_from")
+    )
+    if target is None:
+        return batch.withColumn("is_current", F.lit(True))
+    return scd2_merge(target, batch, ["id"], ONLINE_TRACKED)
+
+
 # ---------------------------------------------------------------- assessments
 
 def stage_evaluation_tools(raw_assessments: DataFrame) -> DataFrame:
@@ -533,3 +574,12 @@ def stage_courses_by_year(
     ).select("id", "ap_isu_id", "title", F.to_json("_w").alias("work_programs"))
     cols = ["id", "ap_isu_id", "title", "work_programs"]
     return Staged(append_new_rows(target, rows, cols), bad)
+
+
+def course_changes_to_append(log: DataFrame | None, load_rows: DataFrame) -> DataFrame:
+    """Change-log rows one load adds: states new or different from each
+    course's latest logged row. Reprocessing a load adds nothing."""
+    snaps = course_change_snapshots(load_rows).select(*CHANGE_COLUMNS)
+    if log is None:
+        return snaps
+    return append_changes(log, snaps, ["id"], CHANGE_TRACKED, "update_ts")
