@@ -60,9 +60,11 @@ def apply_loads(
     load: VersionedLoad,
     source: DataFrame,
     stop_after: int | None = None,
+    on_load: Callable[[str, DataFrame], None] | None = None,
 ) -> list[str]:
     """Apply every load of ``source`` newer than the table's last committed
-    load, oldest first; returns the loads applied in this call."""
+    load, oldest first; returns the loads applied in this call.
+    ``on_load(day, rows)`` runs after each committed load."""
     last = store.latest(load.table)
     done = None if last is None else last["marker"]
     applied = []
@@ -77,6 +79,8 @@ def apply_loads(
         else:
             state = load.merge(target, batch)
         store.save(load.table, state, str(d))
+        if on_load is not None:
+            on_load(str(d), batch)
         applied.append(str(d))
         if stop_after is not None and len(applied) >= stop_after:
             raise StopAfter(load.table)

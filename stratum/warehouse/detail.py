@@ -277,3 +277,57 @@ def build_online_courses(current_online: DataFrame) -> DataFrame:
     )
     code = J.text_field(F.col("_t"), "$.discipline_section.work_program.discipline_code")
     return topics.select("id", "title", "institution", extract_code(code).alias("discipline_code")).distinct()
+
+
+def stable_state_ids(plan_documents: DataFrame, load_days: DataFrame) -> DataFrame:
+    """The status dimension after running ``build_states`` once per load,
+    keeping every label's first id and numbering new labels after the
+    largest id, in label order.
+
+    Computed in one pass instead of one run per load: a code is present at
+    run ``d`` when some version carrying it is current then. Versions are
+    first reduced to distinct (code, first day, end day) spans, which only
+    the code dictionary and the calendar bound, and only those spans are
+    expanded over the load days. A label's id order is (first run present,
+    label); its code is the one computed at the last run it is present.
+    """
+    w = Window.partitionBy("id").orderBy("valid_from")
+    versions = plan_documents.select(
+        "id", "valid_from", WP, F.lead("valid_from").over(w).alias("valid_to")
+    )
+    spans = (
+        course_elements(versions, ["valid_from", "valid_to"])
+        .select(
+            F.col("status").alias("cop_state"),
+            F.to_date("valid_from").alias("_from"),
+            F.to_date("valid_to").alias("_to"),
+        )
+        .distinct()
+    )
+    days = load_days.select(F.col("day").alias("_day")).distinct()
+    last_day = days.agg(F.max("_day")).first()[0]  # one date
+    present = (
+        spans.select(
+            "cop_state",
+            F.explode(
+                F.sequence(
+                    F.col("_from"),
+                    F.coalesce(F.date_sub(F.col("_to"), 1), F.lit(last_day)),
+                )
+            ).alias("_day"),
+        )
+        .join(days, "_day", "left_semi")
+        .distinct()
+    )
+    ok, _ = split_violations(present, {"cop_state": 2})
+    per_run = ok.withColumn("state_name", state_label(F.col("cop_state"))).groupBy(
+        "_day", "state_name"
+    ).agg(F.min("cop_state").alias("cop_state"))
+    labels = per_run.groupBy("state_name").agg(
+        F.min("_day").alias("_first"),
+        F.max_by("cop_state", "_day").alias("cop_state"),
+    )
+    ordered = Window.orderBy(F.col("_first").asc(), F.col("state_name").asc())
+    return labels.select(
+        F.row_number().over(ordered).cast("int").alias("id"), "cop_state", "state_name"
+    )

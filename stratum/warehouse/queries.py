@@ -7,11 +7,12 @@ from __future__ import annotations
 
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from . import analysis as A
 from . import reports as Rp
 from . import staging as S
-from .model import Warehouse
+from .model import DETAIL, MARTS, STAGING, Warehouse
 
 
 def _w(spark: SparkSession, base: str, **kw) -> Warehouse:
@@ -305,3 +306,92 @@ def approx_description_length_quantiles(spark, base) -> DataFrame:
 
 def most_shared_courses(spark, base, k: int = 20) -> DataFrame:
     return A.most_shared_courses(_w(spark, base).current_plan_documents, k)
+
+
+def kpis_by_slice(spark, base) -> DataFrame:
+    # ten fact branches read the same marts: write every layer once
+    w = _w(spark, base, persist=(STAGING, DETAIL, MARTS))
+    return A.kpis_by_slice(
+        w.plans, w.course_plans, w.mart_courses, w.mart_course_editors, w.courses, w.plan_descriptions.rows
+    )
+
+
+def stable_state_ids(spark, base) -> DataFrame:
+    from .detail import stable_state_ids as build
+
+    w = _w(spark, base)
+    days = w.raw("plan_docs").select(F.to_date("load_ts").alias("day"))
+    return build(w.plan_documents.rows, days)
+
+
+def fetch_by_key(spark, base) -> DataFrame:
+    """Land one plan-detail response per plan document id named in the
+    plan-document listing, answered from the landed plan-detail log."""
+    from ..sources.fetch import replay_by_key
+
+    w = _w(spark, base)
+    return replay_by_key(w.raw("plan_docs").select(F.col("id").alias("key")), w.raw("plan_detail_responses"))
+
+
+# ---------------------------------------------------------------- jobs and streams
+# Each run writes under a fresh folder of the shared spark.checkpoint.dir.
+
+def restart_plan_document_load(spark, base) -> DataFrame:
+    from ..plans.jobs import restart_plan_document_load as run
+    from ..session import run_folder
+
+    return run(spark, base, run_folder(spark, "restart_plan_document_load"))
+
+
+def api_staging_run(spark, base) -> DataFrame:
+    from ..plans.jobs import api_staging_run as run
+    from ..session import run_folder
+
+    return run(spark, base, run_folder(spark, "api_staging_run"))
+
+
+def refresh_detail_layer(spark, base) -> DataFrame:
+    from ..plans.jobs import refresh_detail_layer as run
+
+    return run(spark, base)
+
+
+def refresh_marts(spark, base) -> DataFrame:
+    from ..plans.jobs import refresh_marts as run
+
+    return run(spark, base)
+
+
+def daily_warehouse_refresh(spark, base) -> DataFrame:
+    from ..plans.jobs import daily_warehouse_refresh as run
+    from ..session import run_folder
+
+    return run(spark, base, run_folder(spark, "daily_warehouse_refresh"))
+
+
+def stream_plan_document_versions(spark, base) -> DataFrame:
+    from ..session import run_folder
+    from ..streaming.loads import stream_plan_document_versions as run
+
+    return run(spark, base, run_folder(spark, "stream_plan_document_versions"), "plan_docs.parquet")
+
+
+def stream_course_change_log(spark, base) -> DataFrame:
+    from ..session import run_folder
+    from ..streaming.loads import stream_course_change_log as run
+
+    return run(spark, base, run_folder(spark, "stream_course_change_log"), "plan_docs.parquet")
+
+
+def stream_response_failures(spark, base) -> DataFrame:
+    from ..session import run_folder
+    from ..streaming.monitoring import stream_response_failures as run
+
+    return run(spark, base, run_folder(spark, "stream_response_failures"))
+
+
+def stream_approved_course_trend(spark, base) -> DataFrame:
+    from ..session import run_folder
+    from ..streaming.monitoring import stream_approved_course_trend as run
+
+    return run(spark, base, run_folder(spark, "stream_approved_course_trend"))
