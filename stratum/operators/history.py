@@ -63,24 +63,29 @@ def group_versions_from_loads(
     key: str,
     load: str,
     members: Sequence[str],
+    weight: str | None = None,
 ) -> DataFrame:
     """Versions of groups of rows (one group per key and load), in one pass.
 
     A key's group in a load is the multiset of its ``members`` tuples (row
-    order ignored, repeats counted). Returns one row per (key, load) that
-    opens a version, with ``is_current`` on the newest. The comparison never
-    gathers a group in one place: rows are counted per (key, load, member
-    tuple), those counts are matched against the previous present load's by
-    a join on the member tuple, and only a per-(key, load) "differs" flag is
-    aggregated, partially on the map side. A key owning a third of all rows
-    is thus spread over many tasks.
+    order ignored, repeats counted; ``weight`` names a column holding how
+    many copies a row stands for, when rows are pre-aggregated). Returns one
+    row per (key, load) that opens a version, with ``is_current`` on the
+    newest. The comparison never gathers a group in one place: copies are
+    counted per (key, load, member tuple), those counts are matched against
+    the previous present load's by a join on the member tuple, and only a
+    per-(key, load) "differs" flag is aggregated, partially on the map
+    side. A key owning a third of all rows is thus spread over many tasks.
+    All steps start from the one member-count aggregate, so the input is
+    read once.
     """
     members = list(members)
-    present = rows.groupBy(key, load).agg(F.count(F.lit(1)).alias("_rows"))
+    n = F.sum(weight) if weight else F.count(F.lit(1))
+    counts = rows.groupBy(key, load, *members).agg(n.alias("_n"))
+    present = counts.groupBy(key, load).agg(F.sum("_n").alias("_rows"))
     w = Window.partitionBy(key).orderBy(load)
     present = present.withColumn("_prev", F.lag(load).over(w)).drop("_rows")
     follows = present.where(F.col("_prev").isNotNull())
-    counts = _member_counts(rows, [key, load], members)
     cur = counts.join(follows.select(key, load), [key, load])
     # each load's counts relabelled as the previous group of the next load
     prev = (

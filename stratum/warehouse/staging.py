@@ -255,13 +255,22 @@ def stage_unit_courses(raw_units: DataFrame) -> Staged:
     """Versioned unit course lists: a unit's whole group of rows is replaced
     when the multiset of its (title, course object) rows changes."""
     recs = unit_course_records(raw_units)
-    good = recs.rows
-    opened = group_versions_from_loads(good, "fak_id", "load", UNIT_MEMBERS)
-    starts = good.groupBy("fak_id", "load").agg(F.max("load_ts").alias("valid_from"))
+    # one aggregate of the raw rows: copies of each distinct received row
+    copies = recs.rows.groupBy("fak_id", "load", "fak_title", "_wp_n", "wp_list").agg(
+        F.count(F.lit(1)).alias("_copies"), F.max("load_ts").alias("_ts")
+    )
+    opened = group_versions_from_loads(copies, "fak_id", "load", UNIT_MEMBERS, weight="_copies")
+    starts = copies.groupBy("fak_id", "load").agg(F.max("_ts").alias("valid_from"))
     rows = (
-        good.join(opened, ["fak_id", "load"])
+        copies.join(opened, ["fak_id", "load"])
         .join(starts, ["fak_id", "load"])
-        .select("fak_id", "fak_title", "wp_list", "valid_from", "is_current")
+        .select(
+            "fak_id",
+            "fak_title",
+            F.explode(F.array_repeat(F.col("wp_list"), F.col("_copies").cast("int"))).alias("wp_list"),
+            "valid_from",
+            "is_current",
+        )
     )
     return Staged(rows, recs.quarantine)
 
