@@ -12,6 +12,7 @@ from ..sources import responses as R
 from ..warehouse import detail as D
 from ..warehouse import reports as Rp
 from ..warehouse.schemas import RAW_TABLES, RESPONSE_LOGS
+from ..warehouse.staging import course_elements
 from .loads import LoadStream
 
 
@@ -75,8 +76,9 @@ def stream_approved_course_trend(spark: SparkSession, base: str, root: str, file
     def refresh() -> None:
         docs = stream.store.read(PLAN_DOCUMENTS.table).where("is_current")
         cur_units = units.where("is_current")
-        states = D.build_states(docs).rows
-        courses = D.build_courses(docs, cur_units, states)
+        elements = course_elements(docs, ["id", "update_ts"])
+        states = D.build_states(elements).rows
+        courses = D.build_courses(elements, D.unit_course_objects(cur_units), states)
         trend_store.save("approved_course_trend", Rp.approved_course_trend(courses, states, "minute"), "load")
 
     stream.after_apply.append(refresh)

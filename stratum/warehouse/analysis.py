@@ -11,13 +11,12 @@ from ..functions.text import ratio
 from ..operators.history import validity_intervals as _intervals
 from ..operators.select import asc, desc, first_per_key
 from ..sources import responses as R
-from .detail import APPROVED_LABEL, EDITOR_LIMITS, editor_elements, unit_course_objects
+from .detail import APPROVED_LABEL, EDITOR_LIMITS, unit_course_objects
 from .reports import is_filled
 from .staging import (
     AP,
     WP,
     course_change_snapshots,
-    course_elements,
     listing_records,
     pick_files,
     plan_doc_records,
@@ -103,15 +102,15 @@ def plan_course_summary(course_plans: DataFrame, mart_courses: DataFrame) -> Dat
     )
 
 
-def orphan_course_codes(courses: DataFrame, current_docs: DataFrame, current_unit_rows: DataFrame) -> DataFrame:
+def orphan_course_codes(courses: DataFrame, elements: DataFrame, unit_objects: DataFrame) -> DataFrame:
     """Course variants whose code matches no current unit listing, with the
     number of current documents carrying them."""
-    listed = unit_course_objects(current_unit_rows).select("discipline_code").distinct()
+    listed = unit_objects.select("discipline_code").distinct()
     orphans = (
         courses.select("wp_id", "discipline_code").distinct()
         .join(listed, "discipline_code", "left_anti")
     )
-    el = course_elements(current_docs, ["id"]).select(
+    el = elements.select(
         F.col("id").alias("_doc"), F.col("wp_id").alias("_w"), F.col("discipline_code").alias("_c")
     )
     cond = F.col("wp_id").eqNullSafe(F.col("_w")) & F.col("discipline_code").eqNullSafe(F.col("_c"))
@@ -219,9 +218,9 @@ def read_paged_listing(pages: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def markup_coverage_by_unit(current_unit_rows: DataFrame, markup_detail: DataFrame) -> DataFrame:
+def markup_coverage_by_unit(unit_objects: DataFrame, markup_detail: DataFrame) -> DataFrame:
     """Per unit: courses with complete, incomplete or missing markup."""
-    pairs = unit_course_objects(current_unit_rows).select("fak_id", "wp_id").distinct()
+    pairs = unit_objects.select("fak_id", "wp_id").distinct()
     m = markup_detail.select(
         F.col("id").alias("wp_id"),
         F.coalesce((F.col("prerequisites_cnt") > 0) & (F.col("outcomes_cnt") > 0), F.lit(False)).alias("_complete"),
@@ -326,14 +325,14 @@ def course_snapshot_diff(raw_docs: DataFrame, day_a=None, day_b=None) -> DataFra
     )
 
 
-def markup_codes_to_fetch(current_docs: DataFrame, markup_responses: DataFrame, as_of: Column | None = None) -> DataFrame:
+def markup_codes_to_fetch(elements: DataFrame, markup_responses: DataFrame, as_of: Column | None = None) -> DataFrame:
     """Discipline codes in current plan documents above the highest code
     already loaded into markup (all loaded responses when ``as_of`` is None)."""
     resp = markup_responses if as_of is None else markup_responses.where(F.col("fetched_at") < as_of)
     top = stage_markup(resp).rows.agg(F.max("discipline_code").alias("_top"))
     code = F.col("discipline_code")
     cands = (
-        course_elements(current_docs)
+        elements
         .where(code.rlike(r"^[+-]?[0-9]+$"))
         .select(code.try_cast("bigint").alias("discipline_code"))
         .where(F.col("discipline_code").isNotNull())
@@ -412,9 +411,9 @@ def vanished_documents(raw_docs: DataFrame, plan_documents: DataFrame) -> DataFr
     )
 
 
-def editor_violations(current_unit_rows: DataFrame) -> DataFrame:
-    """Editor values longer than the editor dimension allows."""
-    e = editor_elements(current_unit_rows)
+def editor_violations(e: DataFrame) -> DataFrame:
+    """Editor values longer than the editor dimension allows (``e``: editor
+    elements of the current unit-course rows)."""
     parts = [
         e.where(F.char_length(F.col(c)) > n).select(
             "editor_id", F.lit(c).alias("column_name"), F.col(c).alias("value"),
@@ -428,10 +427,10 @@ def editor_violations(current_unit_rows: DataFrame) -> DataFrame:
     return out.distinct()
 
 
-def course_unit_mismatch(course_details: DataFrame, current_unit_rows: DataFrame) -> DataFrame:
+def course_unit_mismatch(course_details: DataFrame, unit_objects: DataFrame) -> DataFrame:
     """Courses whose detail response names a unit they are not listed under."""
     listed = (
-        unit_course_objects(current_unit_rows).where(F.col("wp_id").isNotNull())
+        unit_objects.where(F.col("wp_id").isNotNull())
         .groupBy(F.col("wp_id").alias("id"))
         .agg(F.array_sort(F.collect_set("fak_id")).alias("listed_units"))
     )
@@ -556,9 +555,9 @@ def approx_description_length_quantiles(mart_courses: DataFrame, courses: DataFr
     )
 
 
-def most_shared_courses(current_docs: DataFrame, k: int = 20) -> DataFrame:
+def most_shared_courses(elements: DataFrame, k: int = 20) -> DataFrame:
     """Top ``k`` courses by the number of current documents carrying them."""
-    el = course_elements(current_docs, ["id"]).where(F.col("wp_id").isNotNull())
+    el = elements.where(F.col("wp_id").isNotNull())
     per = el.groupBy("wp_id").agg(
         F.count_distinct("id").alias("documents"), F.min("title").alias("title")
     )

@@ -117,9 +117,11 @@ def editor_elements(unit_rows: DataFrame) -> DataFrame:
     )
 
 
-def build_editors(current_unit_rows: DataFrame) -> Built:
-    """Editors: one row per id, the smallest candidate (NULL after values)."""
-    cands = editor_elements(current_unit_rows).select(
+def build_editors(editors: DataFrame) -> Built:
+    """Editors: one row per id, the smallest candidate (NULL after values).
+
+    ``editors`` is ``editor_elements`` of the current unit-course rows."""
+    cands = editors.select(
         F.col("editor_id").alias("id"), *EDITOR_FIELDS
     ).distinct()
     ok, bad = split_violations(cands, EDITOR_LIMITS)
@@ -129,19 +131,20 @@ def build_editors(current_unit_rows: DataFrame) -> Built:
     return Built(keyed.unionByName(ok.where(F.col("id").isNull())), bad)
 
 
-def state_codes(current_docs: DataFrame) -> DataFrame:
-    """Distinct course status codes (NULL included) with their labels."""
+def state_codes(elements: DataFrame) -> DataFrame:
+    """Distinct course status codes (NULL included) with their labels, from
+    ``course_elements`` of the current plan documents."""
     return (
-        course_elements(current_docs)
+        elements
         .select(F.col("status").alias("cop_state"))
         .distinct()
         .withColumn("state_name", state_label(F.col("cop_state")))
     )
 
 
-def build_states(current_docs: DataFrame) -> Built:
+def build_states(elements: DataFrame) -> Built:
     """Status dimension: one row per label, smallest non-NULL code, ids by label."""
-    ok, bad = split_violations(state_codes(current_docs), {"cop_state": 2})
+    ok, bad = split_violations(state_codes(elements), {"cop_state": 2})
     rows = first_per_key(ok, ["state_name"], [asc("cop_state")])
     return Built(number_labels(rows, "state_name").select("id", "cop_state", "state_name"), bad)
 
@@ -179,22 +182,25 @@ def build_plans(current_details: DataFrame) -> DataFrame:
     )
 
 
-def course_variants(current_docs: DataFrame) -> DataFrame:
+def course_variants(elements: DataFrame) -> DataFrame:
     """Distinct (id, code, description, status) course variants with the
     latest ``update_ts`` of the document rows carrying them."""
     return (
-        course_elements(current_docs, ["update_ts"])
+        elements
         .groupBy("wp_id", "discipline_code", "description", "status")
         .agg(F.max("update_ts").alias("update_ts"))
     )
 
 
-def build_courses(current_docs: DataFrame, current_unit_rows: DataFrame, states: DataFrame) -> DataFrame:
+def build_courses(elements: DataFrame, unit_objects: DataFrame, states: DataFrame) -> DataFrame:
     """Course variants with title and unit looked up by discipline code (one
     row per matching unit-course row, or one with NULLs) and status mapped to
-    the state id of its label (NULL for a NULL status)."""
-    variants = course_variants(current_docs)
-    listed = unit_course_objects(current_unit_rows).select(
+    the state id of its label (NULL for a NULL status).
+
+    ``elements`` are the course elements of current plan documents (with
+    ``update_ts``), ``unit_objects`` the course objects of current unit rows."""
+    variants = course_variants(elements)
+    listed = unit_objects.select(
         "discipline_code", "wp_title", F.col("fak_id").alias("unit_id")
     )
     sid = states.select(F.col("state_name").alias("_label"), F.col("id").alias("_sid"))
@@ -214,9 +220,9 @@ def build_courses(current_docs: DataFrame, current_unit_rows: DataFrame, states:
     )
 
 
-def build_course_editors(current_unit_rows: DataFrame) -> DataFrame:
+def build_course_editors(editors: DataFrame) -> DataFrame:
     """Course-editor pairs, one per editor element (repeats kept)."""
-    return editor_elements(current_unit_rows).select("wp_id", "editor_id")
+    return editors.select("wp_id", "editor_id")
 
 
 def build_course_plans(current_docs: DataFrame) -> DataFrame:

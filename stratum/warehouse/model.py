@@ -70,6 +70,11 @@ class Warehouse:
         self.written[name] = path
         return self.spark.read.parquet(path)
 
+    def work(self, name: str, df: DataFrame) -> DataFrame:
+        """Write an intermediate result that several steps read (when this
+        warehouse writes anything at all)."""
+        return self.keep(f"work_{name}", df, STAGING)
+
     def _staged(self, name: str, build) -> S.Staged:
         if name in self.given:
             rows = self.given[name]
@@ -91,7 +96,9 @@ class Warehouse:
 
     @cached_property
     def unit_courses(self) -> S.Staged:
-        return self._staged("unit_courses", lambda: S.stage_unit_courses(self.raw("unit_courses")))
+        return self._staged(
+            "unit_courses", lambda: S.stage_unit_courses(self.raw("unit_courses"), cut=self.work)
+        )
 
     @cached_property
     def current_unit_courses(self) -> DataFrame:
@@ -133,6 +140,23 @@ class Warehouse:
             return self.given["course_changes"]
         return self.keep("course_changes", S.stage_course_changes(self.raw("plan_docs")))
 
+    # ------------------------------------------------------------ parsed once
+    # Flattened JSON of the current staging rows, written once so that every
+    # detail table and report reads typed columns instead of parsing again.
+    @cached_property
+    def course_elements(self) -> DataFrame:
+        return self.keep(
+            "course_elements", S.course_elements(self.current_plan_documents, ["id", "update_ts"])
+        )
+
+    @cached_property
+    def unit_objects(self) -> DataFrame:
+        return self.keep("unit_objects", D.unit_course_objects(self.current_unit_courses).drop("_doc"))
+
+    @cached_property
+    def editor_elements(self) -> DataFrame:
+        return self.keep("editor_elements", D.editor_elements(self.current_unit_courses))
+
     # ------------------------------------------------------------ detail
     @cached_property
     def directions(self) -> D.Built:
@@ -144,11 +168,11 @@ class Warehouse:
 
     @cached_property
     def editors(self) -> D.Built:
-        return self._built("editors", D.build_editors(self.current_unit_courses))
+        return self._built("editors", D.build_editors(self.editor_elements))
 
     @cached_property
     def states(self) -> D.Built:
-        return self._built("states", D.build_states(self.current_plan_documents))
+        return self._built("states", D.build_states(self.course_elements))
 
     @cached_property
     def units(self) -> DataFrame:
@@ -160,11 +184,11 @@ class Warehouse:
 
     @cached_property
     def courses(self) -> DataFrame:
-        return self.keep("courses", D.build_courses(self.current_plan_documents, self.current_unit_courses, self.states.rows), DETAIL)
+        return self.keep("courses", D.build_courses(self.course_elements, self.unit_objects, self.states.rows), DETAIL)
 
     @cached_property
     def course_editors(self) -> DataFrame:
-        return self.keep("course_editors", D.build_course_editors(self.current_unit_courses), DETAIL)
+        return self.keep("course_editors", D.build_course_editors(self.editor_elements), DETAIL)
 
     @cached_property
     def course_plans(self) -> DataFrame:

@@ -197,7 +197,7 @@ def plan_course_summary(spark, base) -> DataFrame:
 
 def orphan_course_codes(spark, base) -> DataFrame:
     w = _w(spark, base)
-    return A.orphan_course_codes(w.courses, w.current_plan_documents, w.current_unit_courses)
+    return A.orphan_course_codes(w.courses, w.course_elements, w.unit_objects)
 
 
 def multi_unit_courses(spark, base) -> DataFrame:
@@ -222,7 +222,7 @@ def read_paged_listing(spark, base) -> DataFrame:
 
 def markup_coverage_by_unit(spark, base) -> DataFrame:
     w = _w(spark, base)
-    return A.markup_coverage_by_unit(w.current_unit_courses, w.markup_detail.rows)
+    return A.markup_coverage_by_unit(w.unit_objects, w.markup_detail.rows)
 
 
 def assessment_issues(spark, base) -> DataFrame:
@@ -249,7 +249,7 @@ def course_snapshot_diff(spark, base, day_a=None, day_b=None) -> DataFrame:
 
 def markup_codes_to_fetch(spark, base, as_of=None) -> DataFrame:
     w = _w(spark, base)
-    return A.markup_codes_to_fetch(w.current_plan_documents, w.raw("markup_responses"), as_of)
+    return A.markup_codes_to_fetch(w.course_elements, w.raw("markup_responses"), as_of)
 
 
 def latest_course_state(spark, base) -> DataFrame:
@@ -270,12 +270,12 @@ def vanished_documents(spark, base) -> DataFrame:
 
 
 def editor_violations(spark, base) -> DataFrame:
-    return A.editor_violations(_w(spark, base).current_unit_courses)
+    return A.editor_violations(_w(spark, base).editor_elements)
 
 
 def course_unit_mismatch(spark, base) -> DataFrame:
     w = _w(spark, base)
-    return A.course_unit_mismatch(w.course_details.rows, w.current_unit_courses)
+    return A.course_unit_mismatch(w.course_details.rows, w.unit_objects)
 
 
 def plan_file_conflicts(spark, base) -> DataFrame:
@@ -305,7 +305,7 @@ def approx_description_length_quantiles(spark, base) -> DataFrame:
 
 
 def most_shared_courses(spark, base, k: int = 20) -> DataFrame:
-    return A.most_shared_courses(_w(spark, base).current_plan_documents, k)
+    return A.most_shared_courses(_w(spark, base).course_elements, k)
 
 
 def kpis_by_slice(spark, base) -> DataFrame:

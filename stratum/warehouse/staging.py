@@ -248,17 +248,35 @@ def unit_course_records(raw_units: DataFrame) -> Staged:
     return Staged(good, quarantine)
 
 
-UNIT_MEMBERS = ["fak_title", "_wp_n"]
+# A course object is compared by a 128-bit fingerprint of its canonical
+# JSON text (two independently seeded 64-bit hashes of one string), so the
+# multiset comparison shuffles 16 bytes per row instead of the whole object.
+UNIT_MEMBERS = ["fak_title", "_wp_h1", "_wp_h2"]
 
 
-def stage_unit_courses(raw_units: DataFrame) -> Staged:
+def _fingerprint(df: DataFrame, col: str = "_wp_n") -> DataFrame:
+    return df.withColumn("_wp_h1", F.xxhash64(F.lit(1), F.col(col))).withColumn(
+        "_wp_h2", F.xxhash64(F.lit(2), F.col(col))
+    )
+
+
+def stage_unit_courses(raw_units: DataFrame, cut=None) -> Staged:
     """Versioned unit course lists: a unit's whole group of rows is replaced
-    when the multiset of its (title, course object) rows changes."""
+    when the multiset of its (title, course object) rows changes.
+
+    The raw rows are reduced once to copies of each distinct received row
+    (with its fingerprint); ``cut(name, df)``, when given, writes that
+    reduction so the comparison steps read it instead of parsing again.
+    """
     recs = unit_course_records(raw_units)
-    # one aggregate of the raw rows: copies of each distinct received row
-    copies = recs.rows.groupBy("fak_id", "load", "fak_title", "_wp_n", "wp_list").agg(
-        F.count(F.lit(1)).alias("_copies"), F.max("load_ts").alias("_ts")
+    copies = _fingerprint(recs.rows).groupBy("fak_id", "load", "fak_title", "wp_list").agg(
+        F.first("_wp_h1").alias("_wp_h1"),
+        F.first("_wp_h2").alias("_wp_h2"),
+        F.count(F.lit(1)).alias("_copies"),
+        F.max("load_ts").alias("_ts"),
     )
+    if cut is not None:
+        copies = cut("unit_course_copies", copies)
     opened = group_versions_from_loads(copies, "fak_id", "load", UNIT_MEMBERS, weight="_copies")
     starts = copies.groupBy("fak_id", "load").agg(F.max("_ts").alias("valid_from"))
     rows = (
@@ -279,11 +297,13 @@ def merge_unit_courses(target: DataFrame | None, load_rows: DataFrame) -> DataFr
     """Next state of the unit-course table after one load's rows."""
     good = unit_course_records(load_rows).rows
     starts = good.groupBy("fak_id").agg(F.max("load_ts").alias("valid_from"))
-    batch = good.join(starts, "fak_id").select("fak_id", "fak_title", "wp_list", "valid_from", "_wp_n")
+    batch = _fingerprint(good.join(starts, "fak_id")).select(
+        "fak_id", "fak_title", "wp_list", "valid_from", *UNIT_MEMBERS[1:]
+    )
     if target is None:
-        return batch.withColumn("is_current", F.lit(True)).drop("_wp_n")
-    t = target.withColumn("_wp_n", J.normalized("wp_list"))
-    return scd2_merge_groups(t, batch, "fak_id", UNIT_MEMBERS).drop("_wp_n")
+        return batch.withColumn("is_current", F.lit(True)).drop(*UNIT_MEMBERS[1:])
+    t = _fingerprint(target.withColumn("_wp_n", J.normalized("wp_list"))).drop("_wp_n")
+    return scd2_merge_groups(t, batch, "fak_id", UNIT_MEMBERS).drop(*UNIT_MEMBERS[1:])
 
 
 # ---------------------------------------------------------------- online courses
