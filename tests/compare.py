@@ -27,11 +27,22 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _plain_numbers(x):
+    """JSON numbers compared by value: 7.0 and 7 are the same number."""
+    if isinstance(x, float) and x.is_integer():
+        return int(x)
+    if isinstance(x, list):
+        return [_plain_numbers(i) for i in x]
+    if isinstance(x, dict):
+        return {k: _plain_numbers(i) for k, i in x.items()}
+    return x
+
+
 def _json_canonical(v: str):
-    """JSON text compared as a value: key order and spacing ignored."""
+    """JSON text compared as a value: key order, spacing and number spelling ignored."""
     if v[:1] in "[{":
         try:
-            return "json:" + json.dumps(json.loads(v), sort_keys=True, ensure_ascii=False)
+            return "json:" + json.dumps(_plain_numbers(json.loads(v)), sort_keys=True, ensure_ascii=False)
         except ValueError:
             return v
     return v
