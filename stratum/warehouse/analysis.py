@@ -532,15 +532,27 @@ def read_parent_child(responses: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_courses_by_unit(raw_units: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct courses per unit over all loads.
+def course_sketches(raw_units: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per unit, a HyperLogLog sketch (DataSketches) of the course ids listed.
 
-    Sketches merge in any order, so the estimate does not depend on row
-    order or partitioning; ``rsd`` 0.01 keeps it well within 5%.
+    Sketches are exact for small sets, merge in any order, and can be kept
+    per load and unioned (``hll_union_agg``) so a refresh only sketches the
+    new load.
     """
     objs = unit_course_objects(raw_units).where(F.col("wp_id").isNotNull())
-    return objs.groupBy("fak_id").agg(
-        F.greatest(F.approx_count_distinct("wp_id", rsd), F.lit(1)).cast("bigint").alias("approx_courses")
+    return objs.groupBy("fak_id").agg(F.hll_sketch_agg("wp_id", lg_k).alias("sketch"))
+
+
+def approx_distinct_courses_by_unit(raw_units: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct courses per unit over all loads.
+
+    With ``lg_k`` 14 the relative standard error is below 1%, so the 5%
+    bound holds with a wide margin; small sets are counted exactly. The
+    estimate does not depend on row order or partitioning.
+    """
+    return course_sketches(raw_units, lg_k).select(
+        "fak_id",
+        F.greatest(F.round(F.hll_sketch_estimate("sketch")), F.lit(1)).cast("bigint").alias("approx_courses"),
     )
 
 
