@@ -16,7 +16,9 @@ from .reports import is_filled
 from .staging import (
     AP,
     WP,
+    classify_course_details,
     course_change_snapshots,
+    course_elements,
     listing_records,
     pick_files,
     plan_doc_records,
@@ -667,3 +669,102 @@ def kpis_by_slice(
         ratio(F.count(F.when(F.col("_approved"), one)), F.count(F.col("_course"))).alias("approved_share"),
         ratio(F.count(F.when(F.col("_described"), one)), F.count(F.col("_course"))).alias("described_share"),
     )
+
+
+def unit_title_history(raw_units: DataFrame) -> DataFrame:
+    """Per unit, every title it was listed under: the first and last load
+    time that carried it and the number of load days, so that renames
+    (including changes of spacing) are visible. Reads every received row,
+    whether or not its course object parses."""
+    return raw_units.groupBy("fak_id", "fak_title").agg(
+        F.min("load_ts").alias("first_seen"),
+        F.max("load_ts").alias("last_seen"),
+        F.count_distinct(F.to_date("load_ts")).cast("bigint").alias("loads"),
+    )
+
+
+def _editor_pairs(unit_rows: DataFrame) -> DataFrame:
+    """Distinct (unit, version, course id, editor id) of the versioned
+    unit-course rows; course objects without an integer id and editors
+    without an id are left out."""
+    doc = F.col("_doc")
+    e = F.col("_e")
+    return (
+        unit_rows.select("fak_id", "valid_from", J.parse("wp_list").alias("_doc"))
+        .select(
+            "fak_id",
+            "valid_from",
+            J.integer_field(doc, "$.id").alias("wp_id"),
+            F.explode(J.elements(J.field(doc, "$.editors"))).alias("_e"),
+        )
+        .select(
+            "fak_id", "valid_from", "wp_id",
+            F.when(J.is_object(e), J.typed_field(e, "$.id", "bigint")).alias("editor_id"),
+        )
+        .where(F.col("wp_id").isNotNull() & F.col("editor_id").isNotNull())
+        .distinct()
+    )
+
+
+def editor_activity_by_load(unit_rows: DataFrame) -> DataFrame:
+    """Editors added to or removed from course editor lists.
+
+    ``unit_rows`` is the versioned unit-course table, every version. Each
+    version of a unit is compared with that unit's previous version: a
+    (course, editor) pair only in the newer version was ``added``, one only
+    in the older version was ``removed``; both are dated ``changed_at``, the
+    newer version's ``valid_from``. A unit's first version is its baseline.
+    The pairs are joined on their full key, so one large unit spreads over
+    many tasks; only the version chain (one row per unit version) is
+    windowed per unit.
+    """
+    pairs = _editor_pairs(unit_rows)
+    w = Window.partitionBy("fak_id").orderBy("valid_from")
+    chain = unit_rows.select("fak_id", "valid_from").distinct().select(
+        "fak_id",
+        "valid_from",
+        F.lag("valid_from").over(w).alias("prev_from"),
+        F.lead("valid_from").over(w).alias("next_from"),
+    )
+    keyed = pairs.join(chain, ["fak_id", "valid_from"])
+    key = ["fak_id", "wp_id", "editor_id"]
+
+    def other(at: str) -> DataFrame:
+        return pairs.select(*key, F.col("valid_from").alias(at))
+
+    added = (
+        keyed.where(F.col("prev_from").isNotNull())
+        .join(other("prev_from"), [*key, "prev_from"], "left_anti")
+        .select("fak_id", F.col("valid_from").alias("changed_at"), "wp_id", "editor_id", F.lit("added").alias("change"))
+    )
+    removed = (
+        keyed.where(F.col("next_from").isNotNull())
+        .join(other("next_from"), [*key, "next_from"], "left_anti")
+        .select("fak_id", F.col("next_from").alias("changed_at"), "wp_id", "editor_id", F.lit("removed").alias("change"))
+    )
+    return added.unionByName(removed)
+
+
+def stale_course_details(plan_documents: DataFrame, detail_responses: DataFrame) -> DataFrame:
+    """Courses whose latest usable detail response is older than the newest
+    plan-document version that lists them, or that have none: the courses
+    to fetch again. ``plan_documents`` is the versioned table, every
+    version; both sides are reduced to one row per course before the join.
+    """
+    carried = (
+        course_elements(plan_documents, ["valid_from"])
+        .where(F.col("wp_id").isNotNull())
+        .groupBy("wp_id")
+        .agg(F.max("valid_from").alias("carried_since"))
+    )
+    fetched = (
+        R.usable(classify_course_details(detail_responses))
+        .select(J.integer_field(F.col("doc"), "$.id").alias("wp_id"), "fetched_at")
+        .groupBy("wp_id")
+        .agg(F.max("fetched_at").alias("detail_fetched_at"))
+    )
+    return (
+        carried.join(fetched, "wp_id", "left")
+        .where(F.col("detail_fetched_at").isNull() | (F.col("detail_fetched_at") < F.col("carried_since")))
+        .select("wp_id", "carried_since", "detail_fetched_at")
+    )

@@ -395,3 +395,16 @@ def stream_approved_course_trend(spark, base) -> DataFrame:
     from ..streaming.monitoring import stream_approved_course_trend as run
 
     return run(spark, base, run_folder(spark, "stream_approved_course_trend"))
+
+
+def unit_title_history(spark, base) -> DataFrame:
+    return A.unit_title_history(_w(spark, base).raw("unit_courses"))
+
+
+def editor_activity_by_load(spark, base) -> DataFrame:
+    return A.editor_activity_by_load(_w(spark, base).unit_courses.rows)
+
+
+def stale_course_details(spark, base) -> DataFrame:
+    w = _w(spark, base)
+    return A.stale_course_details(w.plan_documents.rows, w.raw("course_detail_responses"))

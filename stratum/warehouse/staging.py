@@ -418,18 +418,25 @@ COURSE_DETAIL_JSON = [
 ]
 
 
-def stage_course_details(responses: DataFrame) -> Staged:
-    """Course-detail table from the latest usable response per course id."""
+def classify_course_details(responses: DataFrame) -> DataFrame:
+    """Course-detail responses with their parsed ``doc``, ``_code`` and a
+    ``reason``; a usable response whose discipline code is longer than the
+    table allows is refused."""
     c = R.classify(responses, R.PER_KEY)
-    d = F.col("doc")
-    parsed = c.withColumn("_code", J.text_field(d, "$.discipline_code"))
-    parsed = parsed.withColumn(
+    parsed = c.withColumn("_code", J.text_field(F.col("doc"), "$.discipline_code"))
+    return parsed.withColumn(
         "reason",
         F.when(
             (F.col("reason") == "ok") & (F.char_length("_code") > 20),
             F.lit("discipline_code longer than 20"),
         ).otherwise(F.col("reason")),
     )
+
+
+def stage_course_details(responses: DataFrame) -> Staged:
+    """Course-detail table from the latest usable response per course id."""
+    d = F.col("doc")
+    parsed = classify_course_details(responses)
     bad = R.failed(parsed).drop("doc", "_code")
     good = R.usable(parsed).select(
         J.integer_field(d, "$.id").alias("id"),
