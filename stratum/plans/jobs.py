@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,13 +73,10 @@ def apply_loads(
         if done is not None and str(d) <= done:
             continue
         batch = source.where(F.to_date(load.ts) == F.lit(d))
-        target = store.read(load.table)
         if load.append:
-            new_rows = load.merge(target, batch)
-            state = new_rows if target is None else target.unionByName(new_rows)
+            _append(store, load, batch, str(d))
         else:
-            state = load.merge(target, batch)
-        store.save(load.table, state, str(d))
+            _advance(store, load, batch, str(d))
         if on_load is not None:
             on_load(str(d), batch)
         applied.append(str(d))
@@ -87,6 +85,36 @@ def apply_loads(
     return applied
 
 
+def _append(store: TableStore, load: VersionedLoad, batch: DataFrame, marker: str) -> None:
+    """Commit one load's new rows of an append-only table as a new segment."""
+    new_rows = load.merge(store.read(load.table), batch)
+    store.save(load.table, new_rows, marker, store.segments(load.table))
+
+
+def _advance(store: TableStore, load: VersionedLoad, batch: DataFrame, marker: str) -> None:
+    """Commit the next state of a versioned table after one load.
+
+    Only the newest segment (which holds every live row) goes through the
+    merge; rows it closes are written to a new append-only segment and the
+    live rows to a fresh newest segment. Earlier closed segments are carried
+    over untouched, so the work per load follows the live table, not the
+    history.
+    """
+    last = store.latest(load.table)
+    head = store.read_head(load.table)
+    state = load.merge(head, batch)
+    if last is None:
+        store.save(load.table, state, marker)
+        return
+    state = state.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        closed = store.write_data(load.table, state.where(~F.col("is_current")))
+        live = store.write_data(load.table, state.where(F.col("is_current")))
+    finally:
+        state.unpersist()
+    store.commit(load.table, live, marker, [*(last["parts"] or []), closed])
+
+
 def run_versioned_load(
     spark: SparkSession, base: str, root: str, load: VersionedLoad, stop_after: int | None = None
 ) -> DataFrame:

@@ -47,6 +47,21 @@ def test_restarted_load_equals_bulk(spark):
     same(got, S.stage_plan_documents(raw(spark, folder, "plan_docs")).rows)
 
 
+def test_versioned_load_rewrites_only_live_rows(spark):
+    folder = data_dir(SF)
+    root = scratch()
+    got = Jb.run_versioned_load(spark, folder, root, Jb.PLAN_DOCUMENTS)
+    same(got, S.stage_plan_documents(raw(spark, folder, "plan_docs")).rows)
+    store = TableStore(spark, root)
+    segs = store.segments("plan_documents")
+    loads = Jb.load_dates(raw(spark, folder, "plan_docs"), "load_ts")
+    assert len(loads) > 1 and len(segs) == len(loads)
+    head = store.read_head("plan_documents")
+    assert head.where(~F.col("is_current")).count() == 0
+    same(head, got.where("is_current"))
+    assert spark.read.parquet(*segs[:-1]).where("is_current").count() == 0
+
+
 def test_incremental_unit_courses_equal_bulk(spark):
     folder = data_dir(SF)
     got = Jb.run_versioned_load(spark, folder, scratch(), Jb.UNIT_COURSES)
