@@ -38,6 +38,9 @@ class VersionedLoad:
     ts: str
     merge: Callable[[DataFrame | None, DataFrame], DataFrame]
     append: bool = False
+    # for append-only tables: reduces the log to the rows a new load is
+    # compared with, kept as a side table so a load need not read the log
+    latest: Callable[[DataFrame], DataFrame] | None = None
 
 
 PLAN_DOCUMENTS = VersionedLoad("plan_documents", "plan_docs", "load_ts", S.merge_plan_documents)
@@ -45,7 +48,8 @@ PRACTICES = VersionedLoad("practices", "practices", "load_ts", S.merge_practices
 UNIT_COURSES = VersionedLoad("unit_courses", "unit_courses", "load_ts", S.merge_unit_courses)
 ONLINE_COURSES = VersionedLoad("online_courses", "online_course_pages", "fetched_at", S.merge_online_courses)
 COURSE_CHANGES = VersionedLoad(
-    "course_changes", "plan_docs", "load_ts", S.course_changes_to_append, append=True
+    "course_changes", "plan_docs", "load_ts", S.course_changes_to_append, append=True,
+    latest=S.latest_logged_changes,
 )
 
 API_LOADS = (PLAN_DOCUMENTS, PRACTICES, UNIT_COURSES, ONLINE_COURSES)
@@ -86,9 +90,27 @@ def apply_loads(
 
 
 def _append(store: TableStore, load: VersionedLoad, batch: DataFrame, marker: str) -> None:
-    """Commit one load's new rows of an append-only table as a new segment."""
-    new_rows = load.merge(store.read(load.table), batch)
-    store.save(load.table, new_rows, marker, store.segments(load.table))
+    """Commit one load's new rows of an append-only table as a new segment.
+
+    With ``load.latest``, the rows a load is compared with are kept in a side
+    table committed after the log with the same marker; when the markers
+    differ (a stop between the two commits) the whole log is read instead.
+    """
+    log = store.latest(load.table)
+    side = f"{load.table}_latest"
+    known = store.read(load.table)
+    if load.latest is not None and log is not None:
+        s = store.latest(side)
+        if s is not None and s["marker"] == log["marker"]:
+            known = store.read(side)
+    new_rows = load.merge(known, batch).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        store.save(load.table, new_rows, marker, store.segments(load.table))
+        if load.latest is not None:
+            rows = new_rows if known is None else known.unionByName(new_rows)
+            store.save(side, load.latest(rows), marker)
+    finally:
+        new_rows.unpersist()
 
 
 def _advance(store: TableStore, load: VersionedLoad, batch: DataFrame, marker: str) -> None:

@@ -612,6 +612,12 @@ def stage_courses_by_year(
     return Staged(append_new_rows(target, rows, cols), bad)
 
 
+def latest_logged_changes(log: DataFrame) -> DataFrame:
+    """The latest row of each course in a change log (ties toward the
+    greater tracked values), which is all a new load is compared with."""
+    return first_per_key(log, ["id"], [desc("update_ts"), *[desc(c) for c in CHANGE_TRACKED]])
+
+
 def course_changes_to_append(log: DataFrame | None, load_rows: DataFrame) -> DataFrame:
     """Change-log rows one load adds: states new or different from each
     course's latest logged row. Reprocessing a load adds nothing."""

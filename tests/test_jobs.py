@@ -62,6 +62,22 @@ def test_versioned_load_rewrites_only_live_rows(spark):
     assert spark.read.parquet(*segs[:-1]).where("is_current").count() == 0
 
 
+def test_change_log_side_table_and_its_fallback(spark):
+    folder = data_dir(SF)
+    root = scratch()
+    source = raw(spark, folder, "plan_docs")
+    store = TableStore(spark, root)
+    with pytest.raises(Jb.StopAfter):
+        Jb.apply_loads(spark, store, Jb.COURSE_CHANGES, source, stop_after=1)
+    side = store.latest("course_changes_latest")
+    assert side["marker"] == store.latest("course_changes")["marker"]
+    same(store.read("course_changes_latest"), S.latest_logged_changes(store.read("course_changes")))
+    # a side table left behind the log (as after a stop between the commits)
+    store.commit("course_changes_latest", side["path"], "behind")
+    Jb.apply_loads(spark, store, Jb.COURSE_CHANGES, source)
+    same(store.read("course_changes"), S.stage_course_changes(source))
+
+
 def test_incremental_unit_courses_equal_bulk(spark):
     folder = data_dir(SF)
     got = Jb.run_versioned_load(spark, folder, scratch(), Jb.UNIT_COURSES)
