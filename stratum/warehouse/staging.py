@@ -231,20 +231,26 @@ def merge_practices(target: DataFrame | None, load_rows: DataFrame) -> DataFrame
 
 # ---------------------------------------------------------------- unit course lists
 
+def unit_course_parsed(raw_units: DataFrame) -> DataFrame:
+    """Every unit-course row with ``_ok`` (``wp_list`` is a JSON object),
+    its canonical text ``_wp_n`` and its ``load`` date; the text is parsed
+    once per row."""
+    doc = F.col("_doc")
+    return (
+        raw_units.withColumn("_doc", J.parse("wp_list"))
+        .withColumn("_ok", J.is_object(doc))
+        .withColumn("_wp_n", F.when(J.is_object(doc), F.to_json(doc)))
+        .drop("_doc")
+        .withColumn("load", F.to_date("load_ts"))
+    )
+
+
 def unit_course_records(raw_units: DataFrame) -> Staged:
     """Unit-course rows with a JSON-object ``wp_list``; others are quarantined."""
-    doc = J.parse("wp_list")
-    d = raw_units.withColumn("_doc", doc)
-    ok_obj = J.is_object(F.col("_doc"))
     quarantine = _reasoned(
         raw_units, F.when(~J.is_object(J.parse("wp_list")), F.lit("wp_list not a JSON object"))
     )
-    good = (
-        d.where(ok_obj)
-        .withColumn("_wp_n", F.to_json(F.col("_doc")))
-        .drop("_doc")
-        .withColumn("load", F.to_date("load_ts"))
-    )
+    good = unit_course_parsed(raw_units).where("_ok").drop("_ok")
     return Staged(good, quarantine)
 
 
@@ -269,11 +275,20 @@ def stage_unit_courses(raw_units: DataFrame, cut=None) -> Staged:
     reduction so the comparison steps read it instead of parsing again.
     """
     recs = unit_course_records(raw_units)
-    copies = _fingerprint(recs.rows).groupBy("fak_id", "load", "fak_title", "wp_list").agg(
-        F.first("_wp_h1").alias("_wp_h1"),
-        F.first("_wp_h2").alias("_wp_h2"),
-        F.count(F.lit(1)).alias("_copies"),
-        F.max("load_ts").alias("_ts"),
+    # rows are reduced first and filtered after: a filter on an aggregated
+    # flag stays above the aggregate, so each row's text is parsed once
+    copies = (
+        _fingerprint(unit_course_parsed(raw_units))
+        .groupBy("fak_id", "load", "fak_title", "wp_list")
+        .agg(
+            F.max("_ok").alias("_ok"),
+            F.first("_wp_h1").alias("_wp_h1"),
+            F.first("_wp_h2").alias("_wp_h2"),
+            F.count(F.lit(1)).alias("_copies"),
+            F.max("load_ts").alias("_ts"),
+        )
+        .where("_ok")
+        .drop("_ok")
     )
     if cut is not None:
         copies = cut("unit_course_copies", copies)
