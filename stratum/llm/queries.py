@@ -6,12 +6,20 @@ its output to ids, counts and digests that are easy to compare.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.llm import sharding
+from stratum.llm import secrets, sharding, url_filter
 from stratum.sources.tables import read_table
 
+#: Path rules of the URL job; the longest fitting one wins.
+URL_RULES = [
+    url_filter.Rule("net", "/", "block"),
+    url_filter.Rule("example.net", "/en/", "allow"),
+    url_filter.Rule("example.com", "/de/", "block"),
+    url_filter.Rule("org", "/fr/", "allow"),
+]
+
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Put all documents into eight shards of near-equal bytes."""
@@ -25,3 +33,30 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by its URL."""
+    judged = url_filter.filter_urls(read_table(spark, folder, "pages"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Find secrets in every document: counts per pattern and all spans."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = secrets.find_secrets(docs)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        count("assign").alias("n_assign"),
+        count("access").alias("n_access"),
+        count("hex").alias("n_hex"),
+        F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "random")), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
