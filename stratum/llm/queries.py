@@ -6,10 +6,12 @@ its output to ids, counts and digests that are easy to compare.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.llm import secrets, sharding, url_filter
+from stratum.llm import packing, secrets, sharding, url_filter
 from stratum.sources.tables import read_table
 
 #: Path rules of the URL job; the longest fitting one wins.
@@ -21,6 +23,11 @@ URL_RULES = [
 ]
 
 
+def byte_bpe(tokenizers: str | None = None) -> str:
+    """Path of the byte-level BPE tokenizer in the folder of tokenizer files."""
+    return os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Put all documents into eight shards of near-equal bytes."""
     placed = sharding.shard_by_bytes(read_table(spark, folder, "documents"), shards=8)
@@ -60,3 +67,14 @@ def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "random")), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def pack_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of 1024 tokens.
+
+    ``tokenizers`` is the folder of tokenizer files (default: TOKENIZER_DIR).
+    """
+    packed = packing.pack_documents(read_table(spark, folder, "documents"), byte_bpe(tokenizers))
+    return packed.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
