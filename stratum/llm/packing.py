@@ -9,8 +9,8 @@ sequences finds that one in logarithmic time.
 
 from __future__ import annotations
 
+import gc
 import os
-import re
 from array import array
 from collections.abc import Iterator
 from functools import cache
@@ -23,8 +23,6 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from stratum.llm.tables import free_names
 
-#: White space around a single space: there the tokens of a word depend on its neighbours.
-_ENTANGLED = re.compile(r"\s \s|\s \Z")
 #: How byte-level BPE splits a text before merging.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -76,12 +74,16 @@ def _written_bytes() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
+class _SpacesMeet(Exception):
+    """White space follows a space, so the words around it can't be encoded apart."""
+
+
 class WordTokens(dict):
     """Token ids of texts by a byte-level BPE tokenizer, each distinct word encoded once.
 
     Such a tokenizer never joins a word with the space-separated word before
-    it, so a text's ids are those of its words in order. Texts where white
-    space meets white space around a space are encoded whole. This dictionary
+    it, so a text's ids are those of its words in order. Texts where a space
+    meets more white space are encoded whole. This dictionary
     maps a word to the ids of a space and the word (little-endian, 32 bits
     each); it is emptied when it holds ``most_words``.
 
@@ -90,7 +92,7 @@ class WordTokens(dict):
     Latin letters or with special tokens stay with the tokenizer itself.
     """
 
-    def __init__(self, path: str, most_words: int = 600_000) -> None:
+    def __init__(self, path: str, most_words: int = 1_000_000) -> None:
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         from tiktoken import Encoding
@@ -102,12 +104,17 @@ class WordTokens(dict):
         special = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
         ranks = {bytes(map(to_byte.__getitem__, t)): i for t, i in vocabulary.items() if t not in special}
         self.merged = Encoding("words", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.marks = {mark: self._whole(mark) for mark in ".,;:!?"}
 
     def _whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        if word and (max(word) > "\u024f" or "<|" in word):
+        if not word or word[0].isspace():
+            raise _SpacesMeet
+        if word[-1:] in self.marks and word[:-1].isalpha():  # "word," is "word" and a comma
+            ids = self[word[:-1]] + self.marks[word[-1]]
+        elif max(word) > "\u024f" or "<|" in word:
             ids = self._whole(f" {word}")
         else:
             ids = array("I", self.merged(f" {word}")).tobytes()
@@ -118,10 +125,11 @@ class WordTokens(dict):
         """The ids of ``text``, little-endian unsigned 32-bit numbers."""
         if len(self) > self.most_words:
             self.clear()
-        if _ENTANGLED.search(text):
-            return self._whole(text)
         first, *words = text.split(" ")
-        return self._whole(first) + b"".join(map(self.__getitem__, words))
+        try:
+            return self._whole(first) + b"".join(map(self.__getitem__, words))
+        except _SpacesMeet:
+            return self._whole(text)
 
 
 def pack_documents(
@@ -193,4 +201,6 @@ def pack_documents(
 @cache
 def _words(path: str) -> WordTokens:
     """One memory of words per Python worker."""
-    return WordTokens(path)
+    words = WordTokens(path)
+    gc.freeze()  # garbage collections needn't walk this large dictionary
+    return words
