@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.llm import packing, secrets, sharding, url_filter
+from stratum.llm import main_text, packing, secrets, sharding, url_filter
 from stratum.sources.tables import read_table
 
 #: Path rules of the URL job; the longest fitting one wins.
@@ -78,3 +78,9 @@ def pack_documents(spark: SparkSession, folder: str, tokenizers: str | None = No
     return packed.withColumn("ids_crc32", F.crc32("ids")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
+
+
+def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the main text of every web page."""
+    pages = main_text.extract_main_text(read_table(spark, folder, "pages"))
+    return pages.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
