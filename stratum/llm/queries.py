@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.llm import main_text, packing, secrets, sharding, url_filter
+from stratum.llm import language, main_text, packing, secrets, sharding, tables, url_filter
 from stratum.sources.tables import read_table
 
 #: Path rules of the URL job; the longest fitting one wins.
@@ -84,3 +84,25 @@ def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """Extract the main text of every web page."""
     pages = main_text.extract_main_text(read_table(spark, folder, "pages"))
     return pages.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Identify the language of every document; those without one are not kept."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang", "source")
+    model = language.fit_on_declared(docs, "text", F.col("lang"), "doc_id")
+    found = language.identify_languages(docs, model, declared=F.col("lang"), host=F.col("source"))
+    return found.select("doc_id", "language", "language_p", (F.col("language") != language.UNKNOWN).alias("kept"))
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Identify the language of every web page from its main text, markup, host and address suffix."""
+    pages = main_text.extract_main_text(read_table(spark, folder, "pages"))
+    host, _ = url_filter.split_url(F.col("url"))
+    declared = F.regexp_extract("html", r"""(?i)<html[^>]*\blang\s*=\s*["']?([a-z]+)""", 1)
+    pages = pages.select("page_id", "main_text", declared.alias("declared"), host.alias("host"))
+    pages = tables.written(pages, "page_texts")
+    model = language.fit_on_declared(pages, "main_text", F.col("declared"), "page_id")
+    found = language.identify_languages(
+        pages, model, "main_text", F.col("declared"), F.col("host"), F.substring_index("host", ".", -1)
+    )
+    return found.select("page_id", "declared", "host", "language", "language_p")
