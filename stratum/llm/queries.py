@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.llm import language, main_text, packing, secrets, sharding, tables, url_filter
+from stratum.llm import near_duplicates as near_duplicate_texts
 from stratum.sources.tables import read_table
 
 #: Path rules of the URL job; the longest fitting one wins.
@@ -106,3 +107,9 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
         pages, model, "main_text", F.col("declared"), F.col("host"), F.substring_index("host", ".", -1)
     )
     return found.select("page_id", "declared", "host", "language", "language_p")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group near-duplicate documents; the smallest id of each group is kept."""
+    groups = near_duplicate_texts.near_duplicates(read_table(spark, folder, "documents"))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
