@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.llm import language, main_text, packing, secrets, sharding, tables, url_filter
+from stratum.llm import decontamination, language, main_text, neighbours, packing, secrets, sharding, tables, url_filter
 from stratum.llm import near_duplicates as near_duplicate_texts
 from stratum.sources.tables import read_table
 
@@ -113,3 +113,16 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group near-duplicate documents; the smallest id of each group is kept."""
     groups = near_duplicate_texts.near_duplicates(read_table(spark, folder, "documents"))
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def find_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the benchmark items that documents hold, with the share they hold."""
+    found = decontamination.find_benchmark_items(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    )
+    return found.withColumnsRenamed({"doc": "doc_id", "item": "item_id"})
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the ten nearest vectors of every hundredth embedding among all others."""
+    return neighbours.nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
