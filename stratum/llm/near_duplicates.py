@@ -8,10 +8,10 @@ minimum over its runs.
 
 Texts that agree in a band of four coordinates share a bucket. With 32 bands,
 a pair at similarity 0.75 shares none with a probability of 5 in a million.
-Buckets are never expanded into pairs: every member is first compared with the
-bucket's smallest, links are joined into components, and only members outside
-the largest component of their bucket are then compared with the rest. Links
-are confirmed on the full shingle sets.
+Buckets are never expanded into pairs: a member is first compared with one hub
+of its buckets, and links are joined into components. After a few turns with
+other hubs, only members still outside the largest component of their bucket
+are compared with the rest. Links are confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ BANDS, ROWS = 32, 4
 COORDINATES = 256
 #: Bits of two signatures that may differ: far beyond what similarity 0.75 gives by chance.
 MOST_DIFFERENT_BITS = 56
+#: Comparisons with one hub per bucket before members meet all others.
+HUB_TURNS = 3
 PLACES = 1 << 20
 
 _values = np.random.default_rng(11).permutation(PLACES).astype(np.uint32)
@@ -106,8 +108,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = signed.where("n_shingles > 0").groupBy("digest").agg(F.min("id").alias("class"))
     leaders = signed.join(classes.select(F.col("class").alias("id")).distinct(), "id", "left_semi").dropDuplicates(["id"])
     bands = leaders.select("id", F.explode("keys").alias("key"))
-    buckets = bands.groupBy("key").agg(F.min("id").alias("hub"), F.count(F.lit(1)).alias("members")).where("members > 1")
-    placed = written(bands.join(buckets, "key").select("key", "id", "hub"), "buckets")
+    buckets = bands.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    placed = written(bands.join(buckets, "key").select("key", "id"), "buckets")
 
     bits = leaders.join(placed.select("id").distinct(), "id", "left_semi").select("id", "bits")
     bits = written(bits, "bits")
@@ -123,28 +125,39 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         both = pairs.join(one, "a").join(two, "b").select("a", "b", size.alias("size"), common.alias("common"))
         return both.where(100 * F.col("common") >= similarity * (F.col("size") - F.col("common"))).select("a", "b")
 
-    a_bits, b_bits = bits.toDF("a", "bits_a"), bits.toDF("b", "bits_b")
-    to_hubs = placed.where("id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
-    to_hubs = to_hubs.join(a_bits, "a").join(b_bits, "b").where(_different_bits("bits_a", "bits_b") <= MOST_DIFFERENT_BITS)
-    links = written(confirmed(to_hubs.select("a", "b")), "hub_links")
-    joined = connected_components(links)
-
-    # members outside the largest component of their bucket meet all others there
-    members = placed.select("key", "id").join(joined, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
-    shares = members.groupBy("key", "component").count().groupBy("key").agg(
-        F.max(F.struct("count", "component"))["component"].alias("largest"), F.count(F.lit(1)).alias("components")
-    )
-    open_buckets = written(
-        members.join(shares.where("components > 1"), "key").join(bits, "id").select("key", "id", "component", "largest", "bits"), "open_buckets"
-    )
-    apart = open_buckets.where("component != largest").select(
+    def open_buckets(links: DataFrame | None) -> DataFrame:
+        """Members of buckets that still hold several components, with the bucket's largest."""
+        members = placed.withColumn("component", F.col("id"))
+        if links is not None:
+            known = connected_components(links)
+            members = placed.join(known, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
+        shares = members.groupBy("key", "component").count().groupBy("key").agg(
+            F.max(F.struct("count", "component"))["component"].alias("largest"), F.count(F.lit(1)).alias("components")
+        )
+        still = members.join(shares.where("components > 1"), "key").join(bits, "id")
+        return written(still.select("key", "id", "component", "largest", "bits"), "open_buckets")
+
+    near = _different_bits("bits_a", "bits_b")
+    links = None
+    for turn in range(HUB_TURNS):
+        still = open_buckets(links)
+        hubs = still.where("component = largest").groupBy("key").agg(
+            F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("order"), F.col("id"), F.col("bits"))).alias("hub")
+        ).select("key", F.col("hub.id").alias("b"), F.col("hub.bits").alias("bits_b"))
+        outside = still.where("component != largest").select("key", F.col("id").alias("a"), F.col("bits").alias("bits_a"))
+        # of all hubs it meets, a member is compared with the one most like it
+        pairs = outside.join(hubs, "key").where(near <= MOST_DIFFERENT_BITS).groupBy("a").agg(F.min(F.struct(near.alias("near"), F.col("b")))["b"].alias("b"))
+        more = confirmed(pairs)
+        links = written(more if links is None else links.unionByName(more), "hub_links")
+
+    # what is still outside the largest component of a bucket meets all others there
+    still = open_buckets(links)
+    apart = still.where("component != largest").select(
         "key", F.col("id").alias("a"), F.col("component").alias("component_a"), F.col("bits").alias("bits_a")
     )
-    others = open_buckets.select("key", F.col("id").alias("b"), F.col("component").alias("component_b"), F.col("bits").alias("bits_b"))
+    others = still.select(F.col("key").alias("key_b"), F.col("id").alias("b"), F.col("component").alias("component_b"), F.col("bits").alias("bits_b"))
     rest = apart.join(
-        others,
-        (apart["key"] == others["key"]) & (F.col("component_a") != F.col("component_b"))
-        & (_different_bits("bits_a", "bits_b") <= MOST_DIFFERENT_BITS),
+        others, (F.col("key") == F.col("key_b")) & (F.col("component_a") != F.col("component_b")) & (near <= MOST_DIFFERENT_BITS)
     ).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     components = connected_components(links.unionByName(confirmed(rest)))
 
