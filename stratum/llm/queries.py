@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.llm import decontamination, language, main_text, neighbours, packing, secrets, sharding, tables, url_filter
+from stratum.llm import decontamination, language, main_text, neighbours, packing, repeated_text, secrets, sharding, tables, url_filter
 from stratum.llm import near_duplicates as near_duplicate_texts
 from stratum.sources.tables import read_table
 
@@ -126,3 +126,9 @@ def find_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Find the ten nearest vectors of every hundredth embedding among all others."""
     return neighbours.nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove all strings of 100 bytes that repeat earlier text of any document."""
+    cut = repeated_text.remove_repeats(read_table(spark, folder, "documents"))
+    return cut.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
