@@ -7,6 +7,7 @@ import decimal
 import json
 import math
 import os
+from collections import Counter
 
 import duckdb
 
@@ -80,8 +81,8 @@ def assert_same(df, con, sql: str) -> None:
     cols, expected = rows_of_duck(con, sql)
     assert df.columns == cols, (df.columns, cols)
     got = rows_of_spark(df)
-    missing = [r for r in expected if r not in got]
-    extra = [r for r in got if r not in expected]
-    assert len(got) == len(expected) and not missing and not extra, (
+    missing = list((Counter(expected) - Counter(got)).elements())  # repeats count
+    extra = list((Counter(got) - Counter(expected)).elements())
+    assert not missing and not extra, (
         f"{len(got)} rows vs {len(expected)}; missing {missing[:3]}; extra {extra[:3]}"
     )

@@ -152,3 +152,14 @@ def test_replay_by_key_marks_unfetched_keys(spark):
     keys = spark.createDataFrame([(1,), (2,)], "key bigint")
     got = {r.key: r.status for r in replay_by_key(keys, log).collect()}
     assert got == {1: 500, 2: None}  # equal times: the greater status wins
+
+
+def test_commit_cut_short_does_not_block_the_next(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    rows = spark.range(3)
+    store.save("t", rows, "2024-09-02")
+    # as if a job stopped while it wrote the next commit record
+    (tmp_path / "_commits" / "t" / "000000000001" / "_temporary").mkdir(parents=True)
+    store.save("t", spark.range(5), "2024-09-03")
+    assert store.latest("t")["marker"] == "2024-09-03"
+    assert store.read("t").count() == 5
