@@ -2,9 +2,15 @@
 
 Every window of ``length`` bytes is named after the smallest hash of its short
 substrings, so equal windows have equal names wherever they stand. Neighbouring
-windows of one name travel as one segment, and segments of one name meet in
-one task. There the repeated windows are found exactly, by interval expansion
-on a Burrows-Wheeler transform (:mod:`stratum.llm.suffixes`).
+windows that owe their name to one substring form a segment; two windows of one
+segment are never equal. Only names that occur twice matter from there on.
+
+A segment equal to an earlier one repeats in full, which its hash tells. The
+different segments of a name, found where repeated passages begin and end, meet
+in one task with their bytes. There the repeated windows are found by interval
+expansion on a Burrows-Wheeler transform (:mod:`stratum.llm.suffixes`). A name
+with too many different segments for one task has them split into single
+windows, which are equal or have nothing in common.
 """
 
 from __future__ import annotations
@@ -16,58 +22,35 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratum.llm.shingles import mixed
+from stratum.llm.shingles import hash_sums, range_hashes
 from stratum.llm.suffixes import equal_windows
 from stratum.llm.tables import written
 
 #: Bytes of the substrings that name a window.
-PIECE = 16
-_BYTE = np.random.default_rng(5).integers(1, 1 << 63, 256, dtype=np.uint64)
+PIECE = 32
+_SEGMENT = "name long, digest long, id long, start long, size int"
 
 
-def window_names(data: np.ndarray, length: int) -> np.ndarray:
-    """The smallest hash of the short substrings of every window of ``length`` bytes."""
-    values, size = _BYTE[data], 1
-    while size < PIECE:  # hashes of 2, 4, 8, 16 bytes
-        values = mixed(values[:-size] * np.uint64(0x9E3779B97F4A7C15) + values[size:])
-        size *= 2
-    wanted, size = length - PIECE + 1, 1
+def segments(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Names, digests, starts and sizes (in windows) of the segments of ``data``."""
+    sums = hash_sums(np.frombuffer(data, np.uint8))
+    pieces = range_hashes(sums, slice(0, len(data) - PIECE + 1), slice(PIECE, None))
+    wanted, size, named = length - PIECE + 1, 1, pieces
     while size * 2 <= wanted:
-        values = np.minimum(values[:-size], values[size:])
+        named = np.minimum(named[:-size], named[size:])
         size *= 2
-    return np.minimum(values[: len(values) - (wanted - size)], values[wanted - size :])
-
-
-def _repeats_itself(segment: bytes, length: int) -> bool:
-    """Whether a window may occur twice in one segment (never false if one does)."""
-    last = len(segment) - length  # start of the last window
-    if last + PIECE > length:
-        return True
-    # these bytes lie in every window, so they come again where a window does
-    return segment.find(segment[last : last + PIECE], last + 1) >= 0
-
-
-def _may_repeat(rows: pd.DataFrame, length: int) -> np.ndarray:
-    names = rows["name"].to_numpy()
-    shared = (names == np.roll(names, 1)) | (names == np.roll(names, -1)) if len(rows) > 1 else np.zeros(len(rows), bool)
-    alone = np.flatnonzero(~shared)
-    shared[alone] = [_repeats_itself(s, length) for s in rows["segment"].iloc[alone]]
-    return shared
+    if size < wanted:
+        named = np.minimum(named[: size - wanted], named[wanted - size :])
+    # the naming piece changes where a smaller one enters or where it is left behind
+    opens = np.flatnonzero(np.concatenate([[True], (named[1:] != named[:-1]) | (pieces[: len(named) - 1] == named[:-1])]))
+    ends = np.append(opens[1:], len(named))
+    return named[opens].view(np.int64), range_hashes(sums, opens, ends + length - 1).view(np.int64), opens, ends - opens
 
 
 def _repeats(rows: pd.DataFrame, length: int, most_bytes: int) -> Iterator[pd.DataFrame]:
-    """Ranges of bytes covered by repeated windows, from segments ordered by name and place."""
-    rows = rows[_may_repeat(rows, length)]
-    # an equal segment that comes later repeats in full
-    first = ~rows.duplicated(["name", "segment"])
-    again = rows[~first]
-    yield pd.DataFrame({"id": again["id"], "start": again["start"], "end": again["start"] + again["segment"].str.len()})
-    rows = rows[first]
-    rows = rows[_may_repeat(rows, length)]
-    if not len(rows):
-        return
-    # whole names at a time, about most_bytes together
+    """Ranges of bytes covered by repeated windows, from different segments ordered by name."""
     sizes, names = rows["segment"].str.len().to_numpy() + 1, rows["name"].to_numpy()
+    # whole names at a time, about most_bytes together
     opens = np.flatnonzero(np.concatenate([[True], names[1:] != names[:-1]]))
     load = np.cumsum(sizes)[np.append(opens[1:], len(rows)) - 1] // most_bytes
     cuts = [*opens[np.concatenate([[True], load[1:] != load[:-1]])], len(rows)]
@@ -84,14 +67,21 @@ def _repeats(rows: pd.DataFrame, length: int, most_bytes: int) -> Iterator[pd.Da
         starts = part["start"].to_numpy()[owner[whole]] + place[whole]
         order = np.lexsort((starts, ids, classes))
         later = order[1:][classes[order[1:]] == classes[order[:-1]]]
-        found = pd.DataFrame({"id": ids[later], "start": starts[later]}).sort_values(["id", "start"])
-        new = (found["id"].diff() != 0) | (found["start"].diff() > 1)
-        runs = found.groupby(new.cumsum()).agg(id=("id", "first"), start=("start", "first"), end=("start", "last"))
-        yield runs.assign(end=runs["end"] + length)
+        later = later[np.lexsort((starts[later], ids[later]))]
+        ids, starts = ids[later], starts[later]
+        if len(ids):
+            new = np.concatenate([[True], (ids[1:] != ids[:-1]) | (starts[1:] > starts[:-1] + 1)])
+            last = np.append(np.flatnonzero(new)[1:], len(ids)) - 1
+            yield pd.DataFrame({"id": ids[new], "start": starts[new], "end": starts[last] + length})
 
 
 def remove_repeats(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100, most_bytes: int = 4_000_000
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    length: int = 100,
+    most_bytes: int = 1_000_000,
+    most_segments: int = 500,
 ) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts earlier.
 
@@ -101,48 +91,85 @@ def remove_repeats(
     ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept`` (the
     remaining bytes; a cut may fall inside a character).
 
+    ``most_bytes`` is the text that one transform takes, ``most_segments`` the
+    number of different segments of a name from which they are split up;
+    neither changes the result.
+
     Null and empty texts are no bytes. Texts shorter than ``length`` stay.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
 
-    def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 500):
-                ids, names, starts, parts = [], [], [], []
+                found = []
                 for row_id, text in zip(batch["id"].iloc[at : at + 500], batch["text"].iloc[at : at + 500]):
                     data = text.encode()
-                    if len(data) < length:
-                        continue
-                    named = window_names(np.frombuffer(data, np.uint8), length)
-                    opens = np.flatnonzero(np.concatenate([[True], named[1:] != named[:-1]]))
-                    names.append(named[opens])
-                    starts.append(opens)
-                    ids.append(np.full(len(opens), row_id))
-                    ends = [*opens[1:].tolist(), len(named)]
-                    parts += [data[a : b + length - 1] for a, b in zip(opens.tolist(), ends)]
-                if parts:
-                    yield pd.DataFrame({
-                        "name": np.concatenate(names).view(np.int64), "id": np.concatenate(ids), "start": np.concatenate(starts), "segment": parts,
-                    })
+                    if len(data) >= length:
+                        name, digest, start, size = segments(data, length)
+                        found.append((name, digest, np.full(len(name), row_id), start, size.astype(np.int32)))
+                if found:
+                    yield pd.DataFrame(dict(zip(("name", "digest", "id", "start", "size"), map(np.concatenate, zip(*found)))))
+
+    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Every window of the segments as a segment of its own."""
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                found = []
+                for name, row_id, start, data in batch[["name", "id", "start", "segment"]].iloc[at : at + 1000].itertuples(index=False):
+                    starts = np.arange(len(data) - length + 1)
+                    digest = range_hashes(hash_sums(np.frombuffer(data, np.uint8)), starts, starts + length).view(np.int64)
+                    found.append((np.full(len(starts), name), digest, np.full(len(starts), row_id), start + starts))
+                yield pd.DataFrame(dict(zip(("name", "digest", "id", "start"), map(np.concatenate, zip(*found))))).assign(size=np.int32(1))
+
+    def firsts(rows: DataFrame) -> DataFrame:
+        """The earliest of equal segments."""
+        return rows.groupBy("name", "digest").agg(F.min(F.struct("id", "start", "size")).alias("first"))
+
+    def later(rows: DataFrame, first: DataFrame) -> DataFrame:
+        """Ranges of the segments that equal an earlier one."""
+        again = rows.join(first, ["name", "digest"]).where("id != first.id or start != first.start")
+        return again.select("id", "start", (F.col("start") + F.col("size") + length - 1).alias("end"))
+
+    def sliced(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row_id, text, parts in zip(batch["id"], batch["text"], batch["parts"]):
+                data = text.encode()
+                rows = [(p["name"], row_id, p["start"], data[p["start"] : p["start"] + p["size"] + length - 1], p["many"]) for p in parts]
+                yield pd.DataFrame(rows, columns=["name", "id", "start", "segment", "many"])
 
     def repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, size = [], 0
         for batch in batches:  # ordered by name: all but the last name are complete
             held.append(batch)
             size += len(batch)
-            if size >= 200_000:
+            if size >= 50_000:
                 rows = pd.concat(held)
                 cut = np.searchsorted(rows["name"].to_numpy(), rows["name"].iloc[-1])
                 if cut:
                     yield from _repeats(rows.iloc[:cut], length, most_bytes)
                 held = [rows.iloc[cut:]]
                 size = len(held[0])
-        if held:
+        if size:
             yield from _repeats(pd.concat(held), length, most_bytes)
 
-    found = texts.mapInPandas(segments, "name long, id long, start long, segment binary").repartition("name")
-    found = found.sortWithinPartitions("name", "id", "start").mapInPandas(repeats, "id long, start long, end long")
-    ranges = written(found.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("ranges")), "repeats")
+    found = texts.mapInPandas(placed, _SEGMENT)
+    names = found.groupBy("name").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("name")
+    shared = written(found.join(names, "name", "left_semi"), "shared_segments")
+    first = written(firsts(shared), "first_segments")
+
+    several = first.groupBy("name").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    parts = first.join(several, "name").groupBy("first.id").agg(
+        F.collect_list(F.struct("name", "first.start", "first.size", (F.col("n") > most_segments).alias("many"))).alias("parts")
+    )
+    edges = texts.join(parts, "id").mapInPandas(sliced, "name long, id long, start long, segment binary, many boolean")
+    edges = written(edges, "different_segments")
+    single = edges.where("many").mapInPandas(windows, _SEGMENT)
+    partly = edges.where("not many").drop("many").repartition("name").sortWithinPartitions("name")
+
+    ranges = later(shared, first).unionByName(later(single, firsts(single)))
+    ranges = ranges.unionByName(partly.mapInPandas(repeats, "id long, start long, end long"))
+    ranges = written(ranges.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("ranges")), "repeats")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

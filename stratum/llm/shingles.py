@@ -37,6 +37,19 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
 
 
+def hash_sums(letters: np.ndarray) -> np.ndarray:
+    """Running sums from which :func:`range_hashes` takes the hash of any range of bytes."""
+    _POWERS.upto(len(letters) + 1)
+    sums = np.zeros(len(letters) + 1, np.uint64)
+    np.cumsum(_BYTE[letters] * _POWERS.up[: len(letters)], out=sums[1:])
+    return sums
+
+
+def range_hashes(sums: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+    """Hashes of the bytes from ``starts`` to before ``ends``; equal bytes have equal hashes wherever they stand."""
+    return mixed((sums[ends] - sums[starts]) * _POWERS.down[starts])
+
+
 def shingle_set(text: str) -> np.ndarray:
     """Sorted hashes of the distinct shingles of five words.
 
@@ -48,10 +61,7 @@ def shingle_set(text: str) -> np.ndarray:
     starts, ends = gaps[::2], gaps[1::2]
     if not len(starts):
         return np.empty(0, np.uint64)
-    _POWERS.upto(len(letters) + 1)
-    sums = np.zeros(len(letters) + 1, np.uint64)
-    np.cumsum(_BYTE[letters] * _POWERS.up[: len(letters)], out=sums[1:])
-    words = mixed((sums[ends] - sums[starts]) * _POWERS.down[starts])
+    words = range_hashes(hash_sums(letters), starts, ends)
     count = max(1, len(words) - WORDS + 1)
     shingles = np.zeros(count, np.uint64)
     for i in range(min(WORDS, len(words))):
