@@ -12,6 +12,7 @@ from stratum.llm import (
     decontamination, language, main_text, near_duplicates, neighbours, packing, repeated_text, secrets, sharding, url_filter,
 )
 from stratum.llm.shingles import shingle_set
+from stratum.llm.suffixes import equal_windows
 
 DOCS = "doc_id long, text string, Key string, size string"
 
@@ -132,6 +133,14 @@ def test_urls(spark):
     assert [found[i][3] for i in (2, 3, 4, 5)] == ["block", "allow", "allow", "allow"] and found[4][:2] == ("", "")
 
 
+@pytest.mark.parametrize("size, letters, length", [(300, 2, 5), (2000, 3, 8), (1, 3, 4), (3, 2, 10), (5000, 2, 9), (1000, 1, 20)])
+def test_window_classes_equal_brute_force(size, letters, length):
+    text = np.random.default_rng(size).integers(1, letters + 1, size)
+    classes = equal_windows(np.append(text, 0), length)[: max(0, size - length + 1)].tolist()
+    windows = [tuple(text[i : i + length]) for i in range(len(classes))]
+    assert len(set(zip(windows, classes))) == len(set(windows)) == len(set(classes))
+
+
 def test_repeated_bytes_equal_brute_force(docs, rows):
     seen, want = set(), {}
     for i, text, *_ in rows:
