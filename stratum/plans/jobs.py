@@ -11,6 +11,7 @@ per day of loads).
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ..warehouse import staging as S
 from ..warehouse.model import DETAIL, MARTS, STAGING, Warehouse
-from ..warehouse.schemas import raw
+from ..warehouse.schemas import RAW_TABLES, RESPONSE_LOGS, raw
 from .store import TableStore
 
 
@@ -69,27 +70,43 @@ def apply_loads(
 ) -> list[str]:
     """Apply every load of ``source`` newer than the table's last committed
     load, oldest first; returns the loads applied in this call.
-    ``on_load(day, rows)`` runs after each committed load."""
+
+    ``source`` holds all records received so far. Where a load that was
+    applied has more records by now, the table returns to its state before
+    that load and goes on from there, so late records count as if they had
+    come in time. ``on_load(day, rows)`` runs before each load is committed
+    and again if the load is repeated."""
+    sizes = source.groupBy(F.to_date(load.ts).alias("d")).count().orderBy("d").collect()  # one row a day
+    sizes = {str(r["d"]): r["count"] for r in sizes if r["d"] is not None}
     last = store.latest(load.table)
     done = None if last is None else last["marker"]
+    if done is not None:
+        before = store.applied_rows(load.table)
+        late = [d for d, rows in sizes.items() if d <= done and rows > before.get(d, 0 if before else rows)]
+        if late:
+            if load.latest is not None:
+                store.rewind(f"{load.table}_latest", late[0])
+            store.rewind(load.table, late[0])
+            last = store.latest(load.table)
+            done = None if last is None else last["marker"]
     applied = []
-    for d in load_dates(source, load.ts):
-        if done is not None and str(d) <= done:
+    for d, rows in sizes.items():
+        if done is not None and d <= done:
             continue
-        batch = source.where(F.to_date(load.ts) == F.lit(d))
+        batch = source.where(F.to_date(load.ts) == F.lit(d).cast("date"))
+        if on_load is not None:
+            on_load(d, batch)
         if load.append:
-            _append(store, load, batch, str(d))
+            _append(store, load, batch, d, rows)
         else:
-            _advance(store, load, batch, str(d))
-        if on_load is not None:
-            on_load(str(d), batch)
-        applied.append(str(d))
+            _advance(store, load, batch, d, rows)
+        applied.append(d)
         if stop_after is not None and len(applied) >= stop_after:
             raise StopAfter(load.table)
     return applied
 
 
-def _append(store: TableStore, load: VersionedLoad, batch: DataFrame, marker: str) -> None:
+def _append(store: TableStore, load: VersionedLoad, batch: DataFrame, marker: str, rows: int) -> None:
     """Commit one load's new rows of an append-only table as a new segment.
 
     With ``load.latest``, the rows a load is compared with are kept in a side
@@ -105,15 +122,15 @@ def _append(store: TableStore, load: VersionedLoad, batch: DataFrame, marker: st
             known = store.read(side)
     new_rows = load.merge(known, batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        store.save(load.table, new_rows, marker, store.segments(load.table))
+        store.save(load.table, new_rows, marker, store.segments(load.table), rows)
         if load.latest is not None:
-            rows = new_rows if known is None else known.unionByName(new_rows)
-            store.save(side, load.latest(rows), marker)
+            logged = new_rows if known is None else known.unionByName(new_rows)
+            store.save(side, load.latest(logged), marker)
     finally:
         new_rows.unpersist()
 
 
-def _advance(store: TableStore, load: VersionedLoad, batch: DataFrame, marker: str) -> None:
+def _advance(store: TableStore, load: VersionedLoad, batch: DataFrame, marker: str, rows: int) -> None:
     """Commit the next state of a versioned table after one load.
 
     Only the newest segment (which holds every live row) goes through the
@@ -126,7 +143,7 @@ def _advance(store: TableStore, load: VersionedLoad, batch: DataFrame, marker: s
     head = store.read_head(load.table)
     state = load.merge(head, batch)
     if last is None:
-        store.save(load.table, state, marker)
+        store.save(load.table, state, marker, rows=rows)
         return
     state = state.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -134,7 +151,7 @@ def _advance(store: TableStore, load: VersionedLoad, batch: DataFrame, marker: s
         live = store.write_data(load.table, state.where(F.col("is_current")))
     finally:
         state.unpersist()
-    store.commit(load.table, live, marker, [*(last["parts"] or []), closed])
+    store.commit(load.table, live, marker, [*(last["parts"] or []), closed], rows)
 
 
 def run_versioned_load(
@@ -221,21 +238,31 @@ def _step(store: TableStore, name: str, marker: str, build: Callable[[], DataFra
     return store.save(name, build(), marker)
 
 
+def input_marker(spark: SparkSession, base: str, min_id: int) -> str:
+    """A digest of the size and newest time of every raw table, and of the settings."""
+    times = {"plan_files": "modified_at", "online_course_pages": "fetched_at", **dict.fromkeys(RESPONSE_LOGS, "fetched_at")}
+    found = [f"min_id:{min_id}"]
+    for name in sorted(RAW_TABLES):
+        rows, newest = raw(spark, base, name).agg(F.count(F.lit(1)), F.max(times.get(name, "load_ts")).cast("string")).first()
+        found.append(f"{name}:{rows}:{newest}")
+    return hashlib.sha256("|".join(found).encode()).hexdigest()
+
+
 def daily_warehouse_refresh(
     spark: SparkSession, base: str, root: str, min_id: int = 7290, stop_before: str | None = None
 ) -> DataFrame:
     """The whole daily flow: staging loads, detail layer, marts, reports.
 
-    Every step commits its table with the run's marker (the newest load
-    date), so after a failure a rerun skips committed steps and redoes only
-    the rest. ``stop_before`` stops the run before the named step (for
+    Every step commits its table with the run's marker (what the raw tables
+    hold), so after a failure a rerun skips committed steps and redoes only
+    the rest, while new input of any kind refreshes them all. ``stop_before`` stops the run before the named step (for
     drills of that recovery).
     """
     from ..warehouse import reports as Rp
 
     store = TableStore(spark, root)
     docs = raw(spark, base, "plan_docs")
-    marker = str(load_dates(docs, "load_ts")[-1])
+    marker = input_marker(spark, base, min_id)
     for load in (*API_LOADS, COURSE_CHANGES):
         apply_loads(spark, store, load, raw(spark, base, load.source))
     staged = {l.table: store.read(l.table) for l in (*API_LOADS, COURSE_CHANGES)}

@@ -14,7 +14,7 @@ from stratum.sources.fetch import HttpTransport, fetch_by_key, replay_by_key
 from stratum.streaming.loads import LoadStream, stream_course_change_log, stream_plan_document_versions
 from stratum.warehouse import queries as Q
 from stratum.warehouse import staging as S
-from stratum.warehouse.schemas import raw
+from stratum.warehouse.schemas import RAW_TABLES, raw
 
 SF = "sf0.001"
 
@@ -115,6 +115,29 @@ def test_stream_restart_gives_same_log(spark):
     same(got, S.stage_course_changes(raw(spark, folder, "plan_docs")))
 
 
+@pytest.mark.parametrize("load, bulk", [
+    (Jb.PLAN_DOCUMENTS, lambda rows: S.stage_plan_documents(rows).rows),
+    (Jb.COURSE_CHANGES, S.stage_course_changes),
+])
+def test_late_records_of_applied_loads_count(spark, load, bulk):
+    source = raw(spark, data_dir(SF), "plan_docs")
+    source = source.where(F.to_date("load_ts") <= F.lit("2024-09-04").cast("date"))
+    store = TableStore(spark, scratch())
+    Jb.apply_loads(spark, store, load, source.where("id % 3 = 0 or to_date(load_ts) = '2024-09-02'"))
+    assert Jb.apply_loads(spark, store, load, source) == ["2024-09-03", "2024-09-04"]
+    same(store.read(load.table), bulk(source))
+    assert Jb.apply_loads(spark, store, load, source) == []
+
+
+def test_new_input_of_any_table_changes_the_marker(spark):
+    folder, changed = data_dir(SF), scratch()
+    for name in RAW_TABLES:
+        rows = raw(spark, folder, name)
+        rows = rows.limit(rows.count() - 1) if name == "plan_detail_responses" else rows
+        rows.write.parquet(f"{changed}/{name}.parquet")
+    assert Jb.input_marker(spark, folder, 1) == Jb.input_marker(spark, folder, 1) != Jb.input_marker(spark, changed, 1)
+
+
 def test_daily_refresh_resumes_after_stop(spark):
     folder = data_dir(SF)
     root = scratch()
