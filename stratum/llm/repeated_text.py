@@ -133,10 +133,14 @@ def remove_repeats(
 
     def sliced(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            rows = []
             for row_id, text, parts in zip(batch["id"], batch["text"], batch["parts"]):
                 data = text.encode()
-                rows = [(p["name"], row_id, p["start"], data[p["start"] : p["start"] + p["size"] + length - 1], p["many"]) for p in parts]
-                yield pd.DataFrame(rows, columns=["name", "id", "start", "segment", "many"])
+                rows += [(p["name"], row_id, p["start"], data[p["start"] : p["start"] + p["size"] + length - 1], p["many"]) for p in parts]
+                if len(rows) >= 10_000:
+                    yield pd.DataFrame(rows, columns=["name", "id", "start", "segment", "many"])
+                    rows = []
+            yield pd.DataFrame(rows, columns=["name", "id", "start", "segment", "many"])
 
     def repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, size = [], 0
@@ -154,7 +158,8 @@ def remove_repeats(
             yield from _repeats(pd.concat(held), length, most_bytes)
 
     found = texts.mapInPandas(placed, _SEGMENT)
-    names = found.groupBy("name").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("name")
+    # written, so that the join can split the partition of a name that very many segments share
+    names = written(found.groupBy("name").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("name"), "shared_names")
     shared = written(found.join(names, "name", "left_semi"), "shared_segments")
     first = written(firsts(shared), "first_segments")
 
