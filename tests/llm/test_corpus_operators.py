@@ -113,6 +113,18 @@ def test_neighbours_reach_high_recall(spark):
     assert hits >= 0.9 * 200
 
 
+def test_neighbours_read_more_lists_where_needed(spark):
+    values = np.random.default_rng(2).uniform(-1, 1, size=(6000, 48))  # without clusters, neighbours are spread over many lists
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, F.col("vec_id") % 100 == 0, list_rows=20, width=4).toPandas()
+    hits = 0
+    for query, near in found.groupby("query_id"):
+        away = ((values - values[query]) ** 2).sum(1)
+        away[query] = np.inf
+        hits += len({*near["vec_id"]} & {*away.argsort()[:10].tolist()})
+    assert hits >= 0.9 * 600
+
+
 def test_secrets_by_form_and_by_randomness(spark):
     # made-up credentials, none of them in use
     token = "q7Rk2ZpX9vLw4TbN8sYc1HdM6fGj3VaE5uQx0BiKoWtDzPyS"
