@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -28,6 +27,8 @@ from stratum.llm.tables import free_names, written
 UNKNOWN = "und"
 #: Trigram bins; a power of two.
 BINS = 1 << 15
+#: Form of a language code, with or without a region or script.
+CODE = r"^[A-Za-z]{2,3}([-_][A-Za-z0-9]+)?$"
 
 
 def _bins(text: str) -> np.ndarray:
@@ -46,11 +47,10 @@ class TextModel:
     log_p: np.ndarray
 
     @classmethod
-    def fit(cls, texts: list[str], labels: list[str], smoothing: float = 0.05, noise_margin: float = 1.0) -> TextModel:
-        languages = sorted(set(labels))
-        counts = np.zeros((len(languages), BINS))
-        for text, label in zip(texts, labels):
-            counts[languages.index(label)] += np.bincount(_bins(text), minlength=BINS)
+    def fit(cls, trigrams: dict[str, np.ndarray], smoothing: float = 0.05, noise_margin: float = 1.0) -> TextModel:
+        """Fit on the number of trigrams in each bin, per language."""
+        languages = sorted(trigrams)
+        counts = np.array([trigrams[x] for x in languages], float).reshape(-1, BINS)
         log_p = np.log((counts + smoothing) / (counts + smoothing).sum(axis=1, keepdims=True))
         noise = np.full((1, BINS), -np.log(BINS) - noise_margin)
         return cls(languages, np.vstack([log_p, noise]).T.astype(np.float32).copy())
@@ -65,24 +65,32 @@ class TextModel:
 
 def fit_on_declared(
     docs: DataFrame, text_col: str, declared: Column, id_col: str, rows_per_language: int = 300,
-    longest: int = 20_000, least_share: float = 0.005,
+    longest: int = 20_000, least_texts: int = 10, least_share: float = 0.005,
 ) -> TextModel:
     """Fit the text model on a bounded sample of texts by their declared language.
 
-    About ``rows_per_language`` rows of at most ``longest`` bytes, for every
-    language that at least ``least_share`` of the rows declare.
+    About ``rows_per_language`` rows, of longer texts the first ``longest``
+    characters, for every language code that at least ``least_texts`` rows
+    declare. Other names count as languages where at least ``least_share`` of
+    the rows declare them, so that free text in their place stays bounded.
     """
     named = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), declared.alias("label"))
-    named = named.where((F.length("text") > 0) & (F.octet_length("text") <= longest) & (F.length("label") > 0))
-    total = docs.count()
-    common = named.groupBy("label").count().where(F.col("count") >= least_share * total)
-    counts = {r["label"]: r["count"] for r in common.collect()}  # at most 1 / least_share rows
+    named = named.where((F.length("text") > 0) & (F.length("label") > 0))
+    is_common = F.col("count") >= least_share * docs.count()
+    common = named.groupBy("label").count().where(is_common | F.col("label").rlike(CODE) & (F.col("count") >= least_texts))
+    counts = {r["label"]: r["count"] for r in common.collect()}
     if not counts:
         return TextModel([], np.full((BINS, 1), -np.log(BINS), np.float32))
     share = F.create_map(*(F.lit(x) for k, n in counts.items() for x in (k, min(1.0, rows_per_language / n))))
     chance = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1_000_000)) / 1e6
-    sample = named.where(chance < share[F.col("label")]).toPandas()
-    return TextModel.fit(sample["text"].tolist(), sample["label"].tolist())
+    sample = named.where(chance < share[F.col("label")]).select("label", F.substring("text", 1, longest).alias("text"))
+
+    def count_trigrams(texts: pd.DataFrame) -> pd.DataFrame:
+        total = sum(np.bincount(_bins(t), minlength=BINS) for t in texts["text"])
+        return pd.DataFrame({"label": texts["label"].iloc[:1], "trigrams": [total.astype(np.int32).tobytes()]})
+
+    counted = sample.groupBy("label").applyInPandas(count_trigrams, "label string, trigrams binary").collect()
+    return TextModel.fit({r["label"]: np.frombuffer(r["trigrams"], np.int32) for r in counted})
 
 
 def identify_languages(
@@ -152,14 +160,15 @@ def identify_languages(
     hosts = hosts.withColumnRenamed("prior", prior)
 
     # log P(declared | language), for every declaration; noise declares anything
-    told = {
-        d: [float(np.log((table.get((d, i + 1), 0) + 1) / (texts[i] + size + 1))) for i in range(size)] + [float(-np.log(size + 1))]
+    told = [
+        (d, [float(np.log((table.get((d, i + 1), 0) + 1) / (texts[i] + size + 1))) for i in range(size)] + [float(-np.log(size + 1))])
         for d in [*languages, ""]
-    }
-    by_markup = reduce(lambda rest, d: F.when(F.col(said) == d, F.array(*map(F.lit, told[d]))).otherwise(rest), languages, F.array(*map(F.lit, told[""])))
-    joined = scored.join(hosts, [at_host, at_suffix], "left")
+    ]
+    (by_markup,) = free_names(scored, "by_markup")
+    told = docs.sparkSession.createDataFrame(told, f"`{said}` string, `{by_markup}` array<double>")
+    joined = scored.join(hosts, [at_host, at_suffix], "left").join(F.broadcast(told), said, "left")
     chances = F.coalesce(F.col(prior), F.array(*map(F.lit, overall)))
-    total = F.zip_with(F.zip_with(F.col(scores), by_markup, lambda a, b: a + b), chances, lambda a, p: a + F.log(p))
+    total = F.zip_with(F.zip_with(F.col(scores), F.col(by_markup), lambda a, b: a + b), chances, lambda a, p: a + F.log(p))
     (log_p,) = free_names(joined, "log_p")
     joined = joined.withColumn(log_p, total)
     top = F.array_max(log_p)
@@ -167,4 +176,4 @@ def identify_languages(
     share = 1 / F.aggregate(log_p, F.lit(0.0), lambda a, x: a + F.exp(x - top))
     return joined.withColumns({
         "language": F.coalesce(label, F.lit(UNKNOWN)), "language_p": F.coalesce(share, F.lit(1.0)),
-    }).drop(*names, prior, log_p)
+    }).drop(*names, prior, by_markup, log_p)

@@ -182,6 +182,15 @@ def test_languages_use_all_evidence(spark):
     assert [found[i] for i in (900, 901, 902, 903)] == ["und", "und", "und", "de"]
 
 
+def test_rare_languages_are_fitted(spark):
+    english, greek = "the house and the garden of this town ", "το σπίτι και ο κήπος αυτής της πόλης "
+    table = [(i, english * (1 + i % 5), "en") for i in range(4000)] + [(5000 + i, greek * (1 + i % 3 + 1000 * (i % 2)), "el") for i in range(12)]
+    docs = spark.createDataFrame(table, "doc_id long, text string, lang string")
+    model = language.fit_on_declared(docs, "text", F.col("lang"), "doc_id")
+    found = language.identify_languages(docs, model, declared=F.col("lang"))
+    assert {(r["lang"], r["language"]) for r in found.collect()} == {("en", "en"), ("el", "el")}
+
+
 def test_empty_tables(spark, docs):
     none, path = docs.limit(0), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     results = [
