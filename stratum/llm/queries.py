@@ -44,8 +44,9 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block every page by its URL."""
-    judged = url_filter.filter_urls(read_table(spark, folder, "pages"), URL_RULES)
+    """Allow or block every page by its URL; the documents tell which words joined names are made of."""
+    known = url_filter.count_words(read_table(spark, folder, "documents"))
+    judged = url_filter.filter_urls(read_table(spark, folder, "pages"), URL_RULES, word_counts=known)
     return judged.select("page_id", "host", "path", "rule", "verdict", "score")
 
 

@@ -2,9 +2,9 @@
 
 Host names join words without spaces ("cheappillsonline"). A unigram model
 splits them: the Viterbi search finds the word sequence of greatest
-probability. A multinomial naive Bayes classifier then scores the words of
-host and path. Both models are fitted on labelled URL names, whose size
-bounds the models.
+probability, by how often words occur in a corpus of texts. A multinomial naive
+Bayes classifier, fitted on labelled URL names, then scores the words of host
+and path.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratum.llm.tables import free_names
+from stratum.llm.tables import free_names, written
 
 #: Labelled names to fit on: words of hosts and paths, joined by spaces.
 BLOCKED_NAMES = """
@@ -49,6 +49,8 @@ farm shop; organic farm; track and field; parcel tracking help; adult education
 """.replace("\n", " ").split(";")
 
 _WORDS = re.compile(r"[^\W\d_]+")
+#: Letters of the longest word that a joined name is split into.
+LONGEST_WORD = 24
 
 
 @dataclass(frozen=True)
@@ -68,13 +70,16 @@ class NameJudge:
     """Splits joined names into words and scores them as blocked or allowed."""
 
     def __init__(
-        self, blocked: list[str], allowed: list[str], prior_blocked: float = 0.2, longest_word: int = 24
+        self, blocked: list[str], allowed: list[str], word_counts: dict[str, int] | None = None,
+        prior_blocked: float = 0.2, longest_word: int = LONGEST_WORD,
     ) -> None:
         counts = [Counter(w for n in names for w in n.split()) for names in (blocked, allowed)]
         both = counts[0] + counts[1]
-        total = sum(both.values())
+        # labelled words that the corpus lacks count once, so that they can still be told apart
+        known = dict.fromkeys(both, 1) | word_counts if word_counts else both
+        total = sum(known.values())
         self.longest = longest_word
-        self.word_cost = {w: -math.log(n / (total + 1)) for w, n in both.items()}
+        self.word_cost = {w: -math.log(n / (total + 1)) for w, n in known.items()}
         # an unknown run costs more for every letter, so known words win where they fit
         self.unknown_cost = math.log(total + 1) + math.log(26) / 2
         self.letter_cost = math.log(26)
@@ -113,6 +118,19 @@ class NameJudge:
         return self.bias + sum(self.weight.get(w, 0.0) for n in names for w in self.words(n))
 
 
+def count_words(docs: DataFrame, text_col: str = "text", most_words: int = 200_000) -> dict[str, int]:
+    """How often each word occurs in all texts, in lower case.
+
+    Only words that make up more than one in ``most_words`` of all
+    occurrences are returned, so there are fewer than ``most_words``.
+    """
+    words = F.explode(F.split(F.lower(F.col(text_col)), r"[^\p{L}]+"))
+    counts = docs.select(words.alias("word")).where(F.length("word").between(1, LONGEST_WORD)).groupBy("word").count()
+    counts = written(counts, "word_counts")
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    return {r["word"]: r["count"] for r in counts.where(F.col("count") * most_words > total).collect()}
+
+
 def split_url(url: Column) -> tuple[Column, Column]:
     """Host (A-Z lower-cased) and path of a URL; both empty without ``://``."""
     rest = F.regexp_extract(url, r"(?s)^.*?://(.*)$", 1)
@@ -137,9 +155,13 @@ def filter_urls(
     url_col: str = "url",
     blocked: list[str] = BLOCKED_NAMES,
     allowed: list[str] = ALLOWED_NAMES,
+    word_counts: dict[str, int] | None = None,
 ) -> DataFrame:
     """Judge the URL of every row.
 
+    ``word_counts`` (see :func:`count_words`) tells which words joined names
+    are made of; without it, only the words of the labelled names are known.
+
     Returns all columns of ``pages`` plus ``host``, ``path``, ``rule`` (null
     where none fits), ``score`` (log odds of the word model) and ``verdict``
     (``allow`` or ``block``: the rule's, else ``block`` where the score is
@@ -148,7 +170,7 @@ def filter_urls(
     """
 
     def scores(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        judge = NameJudge(blocked, allowed)
+        judge = NameJudge(blocked, allowed, word_counts)
         for hosts, paths in batches:
             yield pd.Series([judge.score(h, p) for h, p in zip(hosts, paths)], dtype="float64")
 

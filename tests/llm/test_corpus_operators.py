@@ -136,6 +136,15 @@ def test_secrets_by_form_and_by_randomness(spark):
     assert clean[3] == "key [secret] end" and clean[0] is None
 
 
+def test_copies_of_an_ordinary_token_hide_no_secret(spark):
+    # a made-up key, not in use
+    token, path = "VMoulCcR37T7br7Wz6MYslBix7uackWwsg", "src/main/resources/messages/errors"
+    texts = [f"key {token} end", *[" ".join([path] * 100)] * 100]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = secrets.find_secrets(docs).where(F.size("spans") > 0).collect()
+    assert [(r["doc_id"], [(s["kind"], s["start"], s["end"]) for s in r["spans"]]) for r in found] == [(0, [("random", 4, 38)])]
+
+
 def test_urls(spark):
     rules = [url_filter.Rule("net", "/", "block"), url_filter.Rule("example.net", "/en/", "allow")]
     urls = ["http://A.Example.net/en/1?q", "http://x.net/", "http://freecasinobonus.example.org/", "https://citylibrary.example.org/books", None, "no url"]
@@ -145,6 +154,18 @@ def test_urls(spark):
     assert [found[i][3] for i in (2, 3, 4, 5)] == ["block", "allow", "allow", "allow"] and found[4][:2] == ("", "")
 
 
+def test_ordinary_words_in_urls_are_not_cut(spark):
+    texts = ["Uploads of threads about roads, oil spills and Cheapside. The free casino has a bonus, ads and cheap pills."] * 50
+    known = url_filter.count_words(spark.createDataFrame([(t,) for t in [*texts, None]], "text string"))
+    assert known["uploads"] == 50 and "" not in known
+    names = ["uploads", "threads", "roads", "oilspills", "cheapside", "freecasinobonus"]
+    table = spark.createDataFrame([(n, f"https://example.org/{n}/1") for n in names], "name string, url string")
+    found = {r["name"]: r["verdict"] for r in url_filter.filter_urls(table, [], word_counts=known).collect()}
+    split = url_filter.NameJudge(url_filter.BLOCKED_NAMES, url_filter.ALLOWED_NAMES, known).words
+    assert [split(n) for n in names[:3]] == [(n,) for n in names[:3]] and split("oilspills") == ("oil", "spills")
+    assert found == dict.fromkeys(names[:5], "allow") | {"freecasinobonus": "block"}
+
+
 @pytest.mark.parametrize("size, letters, length", [(300, 2, 5), (2000, 3, 8), (1, 3, 4), (3, 2, 10), (5000, 2, 9), (1000, 1, 20)])
 def test_window_classes_equal_brute_force(size, letters, length):
     text = np.random.default_rng(size).integers(1, letters + 1, size)
