@@ -9,11 +9,13 @@ A token that any test calls ordered is dropped. The others get a p-value: how
 probable it is that ordinary wording of that length looks so uniform.
 
 Short tokens prove little and are many, so false discoveries are controlled
-per length class, by the Benjamini-Hochberg rule over the whole corpus.
+per length class, by the Benjamini-Hochberg rule over the distinct tokens of
+the whole corpus: copies of a token are no further evidence.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
 import string
@@ -54,7 +56,8 @@ ENCODINGS = [
 ]
 _INDEX = [({c: i for i, c in enumerate(alphabet)}, wording) for alphabet, wording in ENCODINGS]
 
-SPANS = "array<struct<kind:string,start:int,end:int,log_p:double>>"
+#: ``token`` is a hash that tells candidates apart.
+SPANS = "array<struct<kind:string,start:int,end:int,log_p:double,token:binary>>"
 
 
 def _normal_tail(z: float) -> float:
@@ -108,6 +111,14 @@ def scan(text: str) -> list[tuple[str, int, int, float | None]]:
     return [(KINDS[kind], start, end, log_p) for start, kind, end, log_p in found]
 
 
+def _with_tokens(text: str) -> list[tuple[str, int, int, float | None, bytes | None]]:
+    """The spans of a text, each candidate with the hash of its token."""
+    return [
+        (*span, None if span[3] is None else hashlib.blake2b(text[span[1] : span[2]].encode(), digest_size=12).digest())
+        for span in scan(text)
+    ]
+
+
 def _length_class(span: Column) -> Column:
     return F.floor(2 * F.log2((span["end"] - span["start"]).cast("double"))).cast("int")
 
@@ -115,13 +126,16 @@ def _length_class(span: Column) -> Column:
 def discovery_limits(candidates: DataFrame, rate: float) -> dict[int, float]:
     """Greatest accepted ``log_p`` per length class (Benjamini-Hochberg).
 
+    Each distinct token is one test, however often it occurs.
     P-values are counted in steps of a hundredth of a decade and each counts
     as the upper edge of its step, so the driver gets a bounded table.
     """
     span = F.col("span")
-    steps = candidates.groupBy(
-        _length_class(span).alias("length"), F.ceil(F.greatest(span["log_p"], F.lit(-20.0)) * 100).alias("step")
-    ).count()
+    tokens = candidates.select(
+        span["token"].alias("token"), _length_class(span).alias("length"),
+        F.ceil(F.greatest(span["log_p"], F.lit(-20.0)) * 100).alias("step"),
+    ).distinct()
+    steps = tokens.groupBy("length", "step").count()
     limits, seen = {}, {}
     rows = sorted((r["length"], r["step"], r["count"]) for r in steps.collect())
     totals: dict[int, int] = {}
@@ -147,7 +161,7 @@ def find_secrets(docs: DataFrame, text_col: str = "text", rate: float = 0.01) ->
 
     def scan_all(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([scan(t) if t else [] for t in texts], dtype="object")
+            yield pd.Series([_with_tokens(t) if t else [] for t in texts], dtype="object")
 
     docs = docs.drop("spans")
     scanned = written(docs.withColumn("spans", F.pandas_udf(scan_all, SPANS)(F.col(text_col))), "secrets")
@@ -155,13 +169,11 @@ def find_secrets(docs: DataFrame, text_col: str = "text", rate: float = 0.01) ->
         F.explode(F.filter("spans", lambda s: s["log_p"].isNotNull())).alias("span")
     )
     limits = discovery_limits(candidates, rate)
-    if not limits:
-        return scanned.withColumn("spans", F.filter("spans", lambda s: s["log_p"].isNull()))
-    limit = F.create_map(*(F.lit(x) for pair in limits.items() for x in pair))
-    return scanned.withColumn(
-        "spans",
-        F.filter("spans", lambda s: s["log_p"].isNull() | F.coalesce(s["log_p"] <= limit[_length_class(s)], F.lit(False))),
-    )
+    kept = F.filter("spans", lambda s: s["log_p"].isNull())
+    if limits:
+        limit = F.create_map(*(F.lit(x) for pair in limits.items() for x in pair))
+        kept = F.filter("spans", lambda s: s["log_p"].isNull() | F.coalesce(s["log_p"] <= limit[_length_class(s)], F.lit(False)))
+    return scanned.withColumn("spans", F.transform(kept, lambda s: s.dropFields("token")))
 
 
 def redact_secrets(docs: DataFrame, text_col: str = "text", mark: str = "[secret]", rate: float = 0.01) -> DataFrame:
