@@ -19,21 +19,29 @@ from pyspark.sql import functions as F
 from stratum.llm.tables import written
 
 WORDS = 5
+#: Letters of scripts that put no spaces between words (Thai, Lao, Burmese, Khmer, Japanese, Chinese).
+_UNSPACED = r"([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3005-\u3007\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}])"
 
 
-def _shingle_hashes(table: DataFrame, text: Column) -> DataFrame:
-    """``table`` with ``hashes``: one per run of five words, in text order.
+def _words(text: Column) -> Column:
+    """Runs of letters and digits in lower case, so neither the punctuation nor
+    the line breaks around a copied passage matter. In scripts without spaces,
+    every letter is a word."""
+    spaced = F.regexp_replace(F.lower(text), _UNSPACED, " $1 ")
+    return F.split(F.trim(F.regexp_replace(spaced, r"[^\p{L}\p{N}]+", " ")), " ")
 
-    Words are runs of letters and digits in lower case, so neither the
-    punctuation nor the line breaks around a copied passage matter.
-    """
-    words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
-    at = F.sequence(F.lit(0), F.size("words") - WORDS)
-    hashes = F.transform(at, lambda i: F.xxhash64(*(F.get("words", i + n) for n in range(WORDS))))
-    empty = F.array().cast("array<bigint>")
-    return table.withColumn("words", words).withColumn(
-        "hashes", F.when(F.size("words") >= WORDS, hashes).otherwise(empty)
-    ).drop("words")
+
+def _run_hashes(length: int) -> Column:
+    """One hash per run of ``length`` neighbours in the column ``words``, in text order."""
+    at = F.sequence(F.lit(0), F.size("words") - length)
+    hashes = F.transform(at, lambda i: F.xxhash64(*(F.get("words", i + n) for n in range(length))))
+    return F.when(F.size("words") >= length, hashes).otherwise(F.array().cast("array<bigint>"))
+
+
+def _shingle_hashes(table: DataFrame, text: Column, lengths: list[int]) -> DataFrame:
+    """``table`` with ``hashes``: one per run of each of the ``lengths`` in words."""
+    runs = [_run_hashes(n) for n in lengths]
+    return table.withColumn("words", _words(text)).withColumn("hashes", runs[0] if len(runs) == 1 else F.concat(*runs)).drop("words")
 
 
 def find_benchmark_items(
@@ -47,17 +55,24 @@ def find_benchmark_items(
 ) -> DataFrame:
     """Find the documents that hold at least ``containment`` of an item's shingles.
 
+    Shingles are runs of five words; an item of fewer words is one shingle.
     Returns one row per pair: ``doc`` and ``item`` (their ids), ``shared`` and
     ``item_shingles`` (distinct shingles) and ``containment``. No pair above
     the threshold is missed.
 
-    Null and empty texts match nothing, nor do items of fewer than five words.
-    Rows that repeat an id count as one document or item.
+    Null and texts without words match nothing. Documents that repeat an id
+    count as one; different items that share an id, or have none, are each
+    searched and give a row each.
     """
-    wanted = items.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("item_text"))
-    wanted = _shingle_hashes(wanted, F.col("item_text")).groupBy("item").agg(F.max("hashes").alias("hashes"))
-    wanted = written(wanted.select("item", F.array_sort(F.array_distinct("hashes")).alias("hashes")), "items")
-    wanted = wanted.where(F.size("hashes") > 0)
+    wanted = items.select(F.col(item_col).alias("item_id"), _words(F.col(item_text_col)).alias("words"))
+    wanted = wanted.where(F.get("words", F.lit(0)) != "").distinct()
+    length = F.least(F.size("words"), F.lit(WORDS))
+    hashes = F.coalesce(*(F.when(length == n, _run_hashes(n)) for n in range(1, WORDS + 1)))
+    wanted = wanted.select(
+        F.monotonically_increasing_id().alias("item"), "item_id", length.alias("length"), F.array_sort(F.array_distinct(hashes)).alias("hashes")
+    )
+    wanted = written(wanted, "items")
+    lengths = sorted(r["length"] for r in wanted.select("length").distinct().collect()) or [WORDS]
     # sizes from 2^p up to below 2^(p+1) are one partition
     largest = F.pow(F.lit(2.0), F.floor(F.log2(F.size("hashes").cast("double"))) + 1) - 1
     sketch = F.slice("hashes", 1, (F.floor(largest * (1 - containment)) + 1).cast("int"))
@@ -65,16 +80,16 @@ def find_benchmark_items(
 
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("doc_text"))
     # explode_outer: for explode, Spark first filters on the array's size, which computes it twice
-    held = _shingle_hashes(texts, F.col("doc_text")).select("doc", F.explode_outer("hashes").alias("hash"))
+    held = _shingle_hashes(texts, F.col("doc_text"), lengths).select("doc", F.explode_outer("hashes").alias("hash"))
     candidates = written(held.join(sketches, "hash").select("doc", "item").distinct(), "candidates")
 
     again = texts.join(candidates.select("doc").distinct(), "doc", "left_semi")
-    again = _shingle_hashes(again, F.col("doc_text")).select("doc", F.explode_outer(F.array_distinct("hashes")).alias("hash"))
-    all_hashes = wanted.select("item", F.size("hashes").alias("item_shingles"), F.explode("hashes").alias("hash"))
-    shared = again.join(all_hashes, "hash").distinct().groupBy("doc", "item", "item_shingles").agg(F.count(F.lit(1)).alias("shared"))
+    again = _shingle_hashes(again, F.col("doc_text"), lengths).select("doc", F.explode_outer(F.array_distinct("hashes")).alias("hash"))
+    all_hashes = wanted.select("item", "item_id", F.size("hashes").alias("item_shingles"), F.explode("hashes").alias("hash"))
+    shared = again.join(all_hashes, "hash").distinct().groupBy("doc", "item", "item_id", "item_shingles").agg(F.count(F.lit(1)).alias("shared"))
     found = shared.join(candidates, ["doc", "item"], "left_semi")
     return found.select(
-        "doc", "item", "shared", "item_shingles", (F.col("shared") / F.col("item_shingles")).alias("containment")
+        "doc", F.col("item_id").alias("item"), "shared", "item_shingles", (F.col("shared") / F.col("item_shingles")).alias("containment")
     ).where(F.col("containment") >= containment)
 
 

@@ -95,10 +95,20 @@ def test_benchmark_items_are_found_inside_long_texts(spark, docs, rows):
     item = " ".join(words(2, 40))  # the passage that six documents hold
     items = spark.createDataFrame([(1, item.upper()), (2, " ".join(words(99, 40))), (3, None), (4, "few words")], "item_id long, text string")
     found = decontamination.find_benchmark_items(docs, items).collect()
-    assert {(r["doc"], r["item"]) for r in found} == {(i, 1) for i, t, *_ in rows if t and item in t}
+    short = {(i, 4) for i, t, *_ in rows if t == "few words"}
+    assert len(short) == 2 and {(r["doc"], r["item"]) for r in found} == {(i, 1) for i, t, *_ in rows if t and item in t} | short
     assert decontamination.without_benchmark_items(docs, items).columns == docs.columns
 
 
+def test_benchmark_items_of_any_length_script_and_id(spark):
+    texts = ["So, who wrote Hamlet? Nobody", "问题:中国的首都是哪里?北京", "Hamlet wrote who", "the one two three four five six", "中国的河流", None, ""]
+    items = [(1, "Who wrote Hamlet?"), (2, "中国的首都是哪里"), (None, "one two three four five"), (None, "two three four five six"), (5, ""), (6, "?")]
+    found = decontamination.find_benchmark_items(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    )
+    assert sorted((r["doc"], r["item"] or 0) for r in found.collect()) == [(0, 1), (1, 2), (3, 0), (3, 0)]
+
+
 def test_neighbours_reach_high_recall(spark):
     values = np.random.default_rng(1).normal(size=(2000, 16)).astype("float32")
     values[5:40] = values[4]  # equal vectors, ties
