@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stratum.llm import decontamination, language, near_duplicates, packing, secrets
 from stratum.llm.queries import byte_bpe
-from stratum.llm.tables import written
+from stratum.llm.tables import with_row_key, written
 from stratum.sources.tables import read_table
 
 
@@ -25,10 +25,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = near_duplicates.near_duplicates(docs)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keep the document with the smallest id of each group of near copies.
+
+    Different texts that share an id, or have none, are all kept.
+    """
+    rows, key = with_row_key(docs)
+    groups = near_duplicates.near_duplicates(rows, key).join(rows.select(key, "doc_id"), key)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col(key).alias("key")))["key"]
+    kept = groups.groupBy("component_id").agg(first.alias(key)).select(key)
+    return rows.join(kept, key, "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

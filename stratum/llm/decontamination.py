@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratum.llm.tables import written
+from stratum.llm.tables import with_row_key, written
 
 WORDS = 5
 #: Letters of scripts that put no spaces between words (Thai, Lao, Burmese, Khmer, Japanese, Chinese).
@@ -93,7 +93,8 @@ def find_benchmark_items(
     ).where(F.col("containment") >= containment)
 
 
-def without_benchmark_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def without_benchmark_items(docs: DataFrame, items: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` without the rows that hold a benchmark item; same columns."""
-    found = written(find_benchmark_items(docs, items, id_col, text_col).select(F.col("doc").alias(id_col)).distinct(), "leaks")
-    return docs.join(found, id_col, "left_anti").select(*docs.columns)
+    rows, key = with_row_key(docs)  # ids may be missing or shared
+    found = written(find_benchmark_items(rows, items, key, text_col).select(F.col("doc").alias(key)).distinct(), "leaks")
+    return rows.join(found, key, "left_anti").select(*docs.columns)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stratum.session import run_folder
 
@@ -19,6 +20,15 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_row_key(df: DataFrame) -> tuple[DataFrame, str]:
+    """``df`` with a column that tells all rows apart, and its name.
+
+    The keys are written once, so every later use sees the same ones.
+    """
+    (key,) = free_names(df, "row_key")
+    return written(df.withColumn(key, F.monotonically_increasing_id()), "row_keys"), key
+
+
 def free_names(df: DataFrame, *wanted: str) -> list[str]:
     """Column names like ``wanted`` that ``df`` does not use yet (in any case)."""
     taken = {c.lower() for c in df.columns}

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from stratum.llm import (
     decontamination, language, main_text, near_duplicates, neighbours, packing, repeated_text, secrets, sharding, url_filter,
 )
@@ -62,6 +63,17 @@ def test_near_duplicates_equal_brute_force(docs, rows):
     assert {r["doc_id"]: r["n_shingles"] for r in found} == {i: len(s) for i, s in sets.items()}
 
 
+def test_pipeline_keeps_rows_without_an_id_of_their_own(spark):
+    texts = [" ".join(words(i, 40)) for i in range(70, 76)]
+    table = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (9, texts[4]), (8, texts[4]), (None, texts[4]), (None, texts[5])]
+    docs = spark.createDataFrame(table, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert {tuple(r) for r in kept.collect()} == {*table[:4], (8, texts[4]), table[7]} and kept.count() == 6
+    items = spark.createDataFrame([(1, texts[5]), (2, texts[3])], "item_id long, text string")
+    clean = decontamination.without_benchmark_items(kept, items)
+    assert {tuple(r) for r in clean.collect()} == {*table[:3], (8, texts[4])}
+
+
 def test_packing_is_an_exact_round_trip(docs, rows):
     from tokenizers import Tokenizer
 
