@@ -29,10 +29,19 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements inside a line of text: they don't end a block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span "
-    "strike strong sub sup time tt u var wbr".split()
+    "strike strong sub sup time tt u var wbr "
+    # formulas
+    "math semantics mrow mi mo mn ms mtext mspace msup msub msubsup mmultiscripts mprescripts mover munder munderover mfrac "
+    "msqrt mroot mtable mtr mtd mstyle mpadded menclose merror "
+    # drawings; only their text elements are blocks
+    "svg g path rect circle ellipse line polyline polygon use image tspan textpath switch foreignobject".split()
 )
 #: Elements whose content is not text of the page.
-HIDDEN = frozenset("script style noscript template title textarea svg math iframe object select".split())
+HIDDEN = frozenset(
+    "script style noscript template title textarea iframe object select annotation annotation-xml mphantom defs desc metadata symbol".split()
+)
+#: Hidden elements that hold raw text: without an end tag, they reach to the end of the page.
+_RAW = frozenset("script style textarea title".split())
 #: Elements that end an open paragraph.
 _ENDS_P = frozenset(
     "address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main "
@@ -68,6 +77,7 @@ def blocks(html: str) -> list[Block]:
     text: list[str] = []
     linked = links = 0
     names = stack[0][1]
+    unclosed: set[str] = set()  # hidden elements without a further end tag
 
     def end_block() -> None:
         nonlocal linked
@@ -107,11 +117,18 @@ def blocks(html: str) -> list[Block]:
                 names = stack[-1][1]
             continue
         if tag in HIDDEN:
-            if not m[3].endswith("/"):
+            if not m[3].endswith("/") and tag not in unclosed:
                 close = re.compile(rf"</{re.escape(tag)}\s*(?:>|\Z)", re.IGNORECASE).search(html, at)
-                at = close.end() if close else size
+                if close:
+                    at = close.end()
+                elif tag in _RAW:
+                    at = size
+                else:
+                    unclosed.add(tag)
             text.append(" ")
             continue
+        if tag in ("svg", "mtd"):
+            text.append(" ")
         if tag == "a":
             links += 1
         if tag in INLINE:

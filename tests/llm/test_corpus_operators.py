@@ -103,6 +103,16 @@ def test_main_text_of_unseen_markup():
     assert main_text.trained_field().main_text(page) == "A & B First line of the text. Short. Last bold words here."
 
 
+def test_formulas_and_figure_labels_are_text():
+    def texts(html):
+        return [b.text for b in main_text.blocks(html)]
+
+    assert texts("<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p>") == ["So x=2 holds."]
+    assert texts("<p>See<svg><path d='M0'/><text>Depth</text><text>Time</text></svg></p><p>End</p>") == ["See", "Depth", "Time", "End"]
+    assert texts("<p>a<svg><path/></svg>b</p><p>c<select>d</p><p>e<svg>f</p>") == ["a b", "c d", "e f"]
+    assert texts("<p>a</p><script>b <p>c</p>") == ["a"]
+
+
 def test_benchmark_items_are_found_inside_long_texts(spark, docs, rows):
     item = " ".join(words(2, 40))  # the passage that six documents hold
     items = spark.createDataFrame([(1, item.upper()), (2, " ".join(words(99, 40))), (3, None), (4, "few words")], "item_id long, text string")
