@@ -11,7 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.llm import decontamination, language, main_text, neighbours, packing, repeated_text, secrets, sharding, tables, url_filter
+from stratum.llm import (
+    decontamination, filter_audit, language, main_text, neighbours, packing, repeated_text, secrets, sharding, tables, token_counts,
+    url_filter,
+)
 from stratum.llm import near_duplicates as near_duplicate_texts
 from stratum.sources.tables import read_table
 
@@ -133,3 +136,38 @@ def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Remove all strings of 100 bytes that repeat earlier text of any document."""
     cut = repeated_text.remove_repeats(read_table(spark, folder, "documents"))
     return cut.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def audit_quality_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """Show per language what five quality filters remove in every order they could run in.
+
+    A: too few words, B: repetitive, C: too many capitals, D: markup signs,
+    E: a copy of a document with a smaller id. The labels tell how many good
+    and toxic documents each step removes.
+    """
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, folder, "documents").select(
+        "doc_id", "lang", F.unhex(F.sha2(text.cast("binary"), 256)).alias("digest"), filter_audit.text_faults("text").alias("faults")
+    )
+    docs = filter_audit.mark_copies(tables.written(docs, "text_faults"), "doc_id", "digest", "copy")
+    labels = read_table(spark, folder, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic")
+    )
+    filters = {
+        "A": F.col("faults.few_words"),
+        "B": F.col("faults.repetitive"),
+        "C": F.col("faults.capitals"),
+        "D": F.col("faults.marks"),
+        "E": F.col("copy"),
+    }
+    return filter_audit.audit_filters(
+        docs.join(labels, "doc_id", "left"), filters, F.col("lang"), {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")}
+    )
+
+
+def count_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Count the tokens of every document and mark those over 1024.
+
+    ``tokenizers`` is the folder of tokenizer files (default: TOKENIZER_DIR).
+    """
+    return token_counts.count_tokens(read_table(spark, folder, "documents"), byte_bpe(tokenizers))
