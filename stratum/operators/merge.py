@@ -20,6 +20,18 @@ def _non_null(keys: Sequence[str]) -> Column:
     return cond
 
 
+def _agreeing(batch: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key; an error at run time where rows of one key differ."""
+    row = F.struct(*batch.columns)
+    same = F.col("_low").eqNullSafe(F.col("_high"))
+    conflict = F.concat(F.lit("conflicting rows for key "), F.to_json(F.struct(*[F.col(f"_low.{k}") for k in keys])))
+    return (
+        batch.groupBy(*keys).agg(F.min(row).alias("_low"), F.max(row).alias("_high"))
+        .select(F.when(same, F.col("_low")).otherwise(F.raise_error(conflict)).alias("_row"))
+        .select("_row.*")
+    )
+
+
 def upsert(
     target: DataFrame | None,
     batch: DataFrame,
@@ -29,14 +41,14 @@ def upsert(
     """Insert new keys and replace the whole row of matched ones.
 
     The batch is first reduced to one row per key: the first under ``order``
-    (the latest, for a "last write wins" load). Target rows whose key the
-    batch does not carry stay. NULL keys never match, so NULL-key rows of
+    (the latest, for a "last write wins" load). Without an order, rows that
+    share a key but differ end the job with an error. Target rows whose key
+    the batch does not carry stay. NULL keys never match, so NULL-key rows of
     both sides are all kept.
     """
     keys = list(keys)
     keyed = batch.where(_non_null(keys))
-    if order is not None:
-        keyed = first_per_key(keyed, keys, order)
+    keyed = _agreeing(keyed, keys) if order is None else first_per_key(keyed, keys, order)
     nulls = batch.where(~_non_null(keys))
     incoming = keyed.unionByName(nulls)
     if target is None:
@@ -90,10 +102,12 @@ def dense_sequence(
     and adds the number of rows in all earlier partitions, taken from a
     per-partition count. Only that count (one row per partition) is
     combined in one place, so this scales to any dimension size.
-    ``order`` must be a total order (break ties on a unique column).
+    ``order`` must be a total order (break ties on a unique column). The
+    sorted rows are checkpointed: sorted a second time for the counts, they
+    could fall into other partitions.
     """
     start_col = start if isinstance(start, Column) else F.lit(start)
-    sorted_df = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    sorted_df = df.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint()
     tagged = sorted_df.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_mid", F.monotonically_increasing_id()
     )
@@ -133,3 +147,31 @@ def assign_surrogate_keys(
     # one scalar: the largest id in use
     top = target.agg(F.coalesce(F.max(id_col), F.lit(0))).first()[0]
     return dense_sequence(new, order, int(top) + 1, id_col)
+
+
+def upsert_members(
+    target: DataFrame | None, members: DataFrame, natural_key: str, load: Column, id_col: str = "id"
+) -> DataFrame:
+    """Next state of a dimension whose members keep their ids for good.
+
+    ``members`` holds one row per member of this load. A member that
+    ``target`` knows by ``natural_key`` keeps its id and takes the new
+    attributes; a new one gets the next free id, in key order, unless
+    ``members`` brings ids of its own; ``added`` is the ``load`` that first
+    had it. Members that the load lacks stay as they are, and those with a
+    NULL key are left out. Applying a load again changes nothing.
+    """
+    members = members.where(F.col(natural_key).isNotNull())
+    if id_col in members.columns:
+        new = members
+        if target is not None:
+            new = members.join(target.select(natural_key), natural_key, "left_anti")
+    else:
+        new = assign_surrogate_keys(target, members, natural_key, [F.col(natural_key).asc()], id_col)
+    new = new.withColumn("added", load)
+    if target is None:
+        return upsert(None, new, [natural_key])
+    lasting = target.select(*{natural_key: 0, id_col: 0, "added": 0})
+    attributes = members.drop(*({id_col} - {natural_key}))
+    known = attributes.join(lasting, natural_key)
+    return upsert(target, known.unionByName(new), [natural_key])

@@ -12,56 +12,48 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def length_violation(limits: Mapping[str, int]) -> Column:
-    """True when any column in ``limits`` is longer (in characters) than its limit."""
-    cond = F.lit(False)
-    for c, n in limits.items():
-        cond = cond | F.coalesce(F.char_length(F.col(c)) > n, F.lit(False))
-    return cond
-
-
-def not_integer_text(col: str) -> Column:
-    """True when the text is present but not an integer."""
-    return F.col(col).isNotNull() & F.col(col).try_cast("bigint").isNull()
+def not_integer_text(col: str, kind: str = "bigint") -> Column:
+    """True when the text is present but not an integer that type ``kind`` holds."""
+    return F.col(col).isNotNull() & F.col(col).try_cast(kind).isNull()
 
 
 def split_violations(
     df: DataFrame,
     limits: Mapping[str, int] | None = None,
-    integer_text: Sequence[str] = (),
+    integer_text: Mapping[str, str] | None = None,
+    unique: Sequence[str] = (),
 ) -> tuple[DataFrame, DataFrame]:
-    """Split ``df`` into rows within limits and rows breaking one.
+    """Split ``df`` into rows that fit a table's columns and rows that don't.
 
-    The second frame has the offending row plus ``reason``: the first failing
-    check, ``'<col> longer than <n>'`` or ``'<col> not integer'``.
+    ``limits`` gives the most characters per column, ``integer_text`` the
+    integer type that a text column must fit, ``unique`` the columns no two
+    fitting rows may share (NULLs are never equal). The second frame has the
+    offending row plus ``reason``: the first failing check, ``'<col> longer
+    than <n>'``, ``'<col> not integer'`` or ``'repeated <cols>'``.
     """
     limits = dict(limits or {})
     reason = F.lit(None).cast("string")
-    for c in reversed(list(integer_text)):
-        reason = F.when(not_integer_text(c), F.lit(f"{c} not integer")).otherwise(reason)
+    for c, kind in reversed(list((integer_text or {}).items())):
+        reason = F.when(not_integer_text(c, kind), F.lit(f"{c} not integer")).otherwise(reason)
     for c, n in reversed(list(limits.items())):
         reason = F.when(
             F.coalesce(F.char_length(F.col(c)) > n, F.lit(False)), F.lit(f"{c} longer than {n}")
         ).otherwise(reason)
     tagged = df.withColumn("reason", reason)
+    if unique:
+        keys = tagged.where("reason is null").groupBy(*unique).agg(F.count("*").alias("_rows")).where("_rows > 1")
+        repeated = F.col("reason").isNull() & F.col("_rows").isNotNull()
+        tagged = tagged.join(keys, list(unique), "left").select(
+            *df.columns, F.when(repeated, F.lit(f"repeated {', '.join(unique)}")).otherwise(F.col("reason")).alias("reason")
+        )
     return (
         tagged.where(F.col("reason").isNull()).drop("reason"),
         tagged.where(F.col("reason").isNotNull()),
     )
 
 
-def long_values(df: DataFrame, id_col: str, limits: Mapping[str, int]) -> DataFrame:
-    """One row per (id, column, value) longer than its limit, with its length."""
-    parts = [
-        df.where(F.char_length(F.col(c)) > n).select(
-            F.col(id_col).alias("editor_id"),
-            F.lit(c).alias("column_name"),
-            F.col(c).alias("value"),
-            F.char_length(F.col(c)).alias("length"),
-        )
-        for c, n in limits.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+def as_rejected(rows: DataFrame, table: str) -> DataFrame:
+    """Rows with a ``reason`` in the one form all tables share: ``table``,
+    ``reason`` and ``record``, the rest of the row as JSON."""
+    record = F.to_json(F.struct(*[c for c in rows.columns if c != "reason"]), {"ignoreNullFields": "false"})
+    return rows.select(F.lit(table).alias("table"), "reason", record.alias("record"))

@@ -12,6 +12,7 @@ per day of loads).
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -19,9 +20,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import run_folder
+from ..warehouse import detail as D
 from ..warehouse import staging as S
-from ..warehouse.model import DETAIL, MARTS, STAGING, Warehouse
+from ..warehouse.model import Warehouse
 from ..warehouse.schemas import RAW_TABLES, RESPONSE_LOGS, raw
+from .quarantine import replace_set_aside, set_aside
 from .store import TableStore
 
 
@@ -42,12 +46,22 @@ class VersionedLoad:
     # for append-only tables: reduces the log to the rows a new load is
     # compared with, kept as a side table so a load need not read the log
     latest: Callable[[DataFrame], DataFrame] | None = None
+    # the rows of a load that can't be used, with a reason
+    rejects: Callable[[DataFrame], DataFrame] | None = None
 
 
-PLAN_DOCUMENTS = VersionedLoad("plan_documents", "plan_docs", "load_ts", S.merge_plan_documents)
-PRACTICES = VersionedLoad("practices", "practices", "load_ts", S.merge_practices)
-UNIT_COURSES = VersionedLoad("unit_courses", "unit_courses", "load_ts", S.merge_unit_courses)
-ONLINE_COURSES = VersionedLoad("online_courses", "online_course_pages", "fetched_at", S.merge_online_courses)
+PLAN_DOCUMENTS = VersionedLoad(
+    "plan_documents", "plan_docs", "load_ts", S.merge_plan_documents, rejects=lambda rows: S.plan_doc_records(rows).quarantine
+)
+PRACTICES = VersionedLoad(
+    "practices", "practices", "load_ts", S.merge_practices, rejects=lambda rows: S.practice_snapshots(rows)[1]
+)
+UNIT_COURSES = VersionedLoad(
+    "unit_courses", "unit_courses", "load_ts", S.merge_unit_courses, rejects=lambda rows: S.unit_course_records(rows).quarantine
+)
+ONLINE_COURSES = VersionedLoad(
+    "online_courses", "online_course_pages", "fetched_at", S.merge_online_courses, rejects=lambda rows: S.listing_records(rows)[1]
+)
 COURSE_CHANGES = VersionedLoad(
     "course_changes", "plan_docs", "load_ts", S.course_changes_to_append, append=True,
     latest=S.latest_logged_changes,
@@ -74,7 +88,8 @@ def apply_loads(
     ``source`` holds all records received so far. Where a load that was
     applied has more records by now, the table returns to its state before
     that load and goes on from there, so late records count as if they had
-    come in time. ``on_load(day, rows)`` runs before each load is committed
+    come in time. What a load can't use is set aside first (see
+    ``plans.quarantine``). ``on_load(day, rows)`` runs before each load is committed
     and again if the load is repeated."""
     sizes = source.groupBy(F.to_date(load.ts).alias("d")).count().orderBy("d").collect()  # one row a day
     sizes = {str(r["d"]): r["count"] for r in sizes if r["d"] is not None}
@@ -96,6 +111,8 @@ def apply_loads(
         batch = source.where(F.to_date(load.ts) == F.lit(d).cast("date"))
         if on_load is not None:
             on_load(d, batch)
+        if load.rejects is not None:
+            set_aside(store, load.table, load.rejects(batch), d)
         if load.append:
             _append(store, load, batch, d, rows)
         else:
@@ -181,10 +198,13 @@ def api_staging_run(spark: SparkSession, base: str, root: str) -> DataFrame:
     return summary(spark, {l.table: store.read(l.table) for l in API_LOADS})
 
 
+WHOLE_STAGED = ("plan_details", "plan_descriptions", "markup", "course_details", "courses_by_year", "plan_blocks")
 DETAIL_TABLES = (
     "directions", "levels", "editors", "states", "units",
     "plans", "courses", "course_editors", "course_plans", "markup_detail", "online_course_topics",
 )
+REPORTING_TABLES = ("directions", "editors", "states", "markup_detail")  # they report the rows they reject
+MART_SOURCES = ("editors", "states", "units", "plans", "courses", "course_editors")
 MART_TABLES = ("mart_plans", "mart_courses", "mart_course_editors")
 
 
@@ -193,16 +213,36 @@ def _rows(w: Warehouse, name: str) -> DataFrame:
     return t if isinstance(t, DataFrame) else t.rows
 
 
+def _refresh(w: Warehouse, tables: TableStore, names: tuple[str, ...]) -> dict[str, DataFrame]:
+    """Build ``names`` in order and commit each as the new state of its table."""
+    run, done = uuid.uuid4().hex, {}
+    for name in names:
+        table = getattr(w, name)
+        if isinstance(table, D.Built):
+            replace_set_aside(tables, name, table.violations, run)
+        done[name] = tables.save(name, _rows(w, name), run)
+        _use_committed(w, name, done[name])
+    return done
+
+
 def refresh_detail_layer(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
-    """Rebuild every detail table from staging, dimensions first."""
-    w = Warehouse(spark, base, persist=(STAGING, DETAIL), **({"store": store} if store else {}))
-    return summary(spark, {n: _rows(w, n) for n in DETAIL_TABLES})
+    """Rebuild every detail table from staging, dimensions first; each run
+    replaces the tables that ``store`` holds."""
+    tables = TableStore(spark, store or run_folder(spark, "detail_layer"))
+    return summary(spark, _refresh(Warehouse(spark, base), tables, DETAIL_TABLES))
 
 
 def refresh_marts(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
-    """Rebuild the three marts from the detail layer."""
-    w = Warehouse(spark, base, persist=(STAGING, DETAIL, MARTS), **({"store": store} if store else {}))
-    return summary(spark, {n: _rows(w, n) for n in MART_TABLES})
+    """Rebuild the three marts from the detail layer in ``store``; detail
+    tables that it doesn't hold yet are built first."""
+    tables, w = TableStore(spark, store or run_folder(spark, "marts")), Warehouse(spark, base)
+    for name in DETAIL_TABLES:
+        held = tables.read(name)
+        if held is None and name in MART_SOURCES:
+            _refresh(w, tables, (name,))
+        elif held is not None:
+            w.__dict__[name] = D.Built(held, held.limit(0)) if name in REPORTING_TABLES else held
+    return summary(spark, _refresh(w, tables, MART_TABLES))
 
 
 def restart_plan_document_load(spark: SparkSession, base: str, root: str, stop_after: int = 3) -> DataFrame:
@@ -261,23 +301,21 @@ def daily_warehouse_refresh(
     from ..warehouse import reports as Rp
 
     store = TableStore(spark, root)
-    docs = raw(spark, base, "plan_docs")
     marker = input_marker(spark, base, min_id)
     for load in (*API_LOADS, COURSE_CHANGES):
         apply_loads(spark, store, load, raw(spark, base, load.source))
     staged = {l.table: store.read(l.table) for l in (*API_LOADS, COURSE_CHANGES)}
 
     w0 = Warehouse(spark, base, min_id=min_id, store=None)
+
+    def staged_rows(name: str) -> DataFrame:
+        table = getattr(w0, name)
+        replace_set_aside(store, name, table.quarantine, marker)
+        return table.rows
+
     whole = {
-        "plan_details": lambda: w0.plan_details.rows,
-        "plan_descriptions": lambda: w0.plan_descriptions.rows,
-        "markup": lambda: w0.markup.rows,
-        "course_details": lambda: w0.course_details.rows,
         "evaluation_tools": lambda: w0.evaluation_tools,
-        "courses_by_year": lambda: S.stage_courses_by_year(
-            w0.raw("by_year_responses"), docs, w0.raw("plan_files")
-        ).rows,
-        "plan_blocks": lambda: S.stage_plan_blocks(w0.raw("plan_files")).rows,
+        **{name: lambda n=name: staged_rows(n) for name in WHOLE_STAGED},
     }
     done: dict[str, DataFrame] = dict(staged)
     for name, build in whole.items():

@@ -6,6 +6,7 @@ Dimensions get serial surrogate ids from ``operators.merge.dense_sequence``
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -57,9 +58,9 @@ def build_directions(descriptions: DataFrame) -> Built:
     """Fields of study: one row per direction code, smallest direction id wins."""
     cands = descriptions.select("direction_id", "direction_code", "direction_name").distinct()
     ok, bad = split_violations(
-        cands, {"direction_code": 10, "direction_name": 100}, integer_text=["direction_id"]
+        cands, {"direction_code": 10, "direction_name": 100}, integer_text={"direction_id": "int"}
     )
-    ok = ok.withColumn("direction_id", F.col("direction_id").cast("bigint").cast("int"))
+    ok = ok.withColumn("direction_id", F.col("direction_id").cast("int"))
     coded = first_per_key(
         ok.where(F.col("direction_code").isNotNull()),
         ["direction_code"],
@@ -90,11 +91,13 @@ EDITOR_FIELDS = ["username", "first_name", "last_name", "email", "isu_number"]
 EDITOR_LIMITS = {"username": 50, "first_name": 50, "last_name": 50, "email": 50, "isu_number": 6}
 
 
-def unit_course_objects(unit_rows: DataFrame) -> DataFrame:
+def unit_course_objects(unit_rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Course objects of unit-course rows: ``fak_id``, ``fak_title``,
-    ``wp_id``, ``wp_title``, ``discipline_code`` and the parsed ``_doc``."""
+    ``wp_id``, ``wp_title``, ``discipline_code`` and the parsed ``_doc``,
+    plus the ``keep`` columns of the row."""
     d = J.parse("wp_list")
-    return unit_rows.select("fak_id", "fak_title", d.alias("_doc")).select(
+    return unit_rows.select(*keep, "fak_id", "fak_title", d.alias("_doc")).select(
+        *keep,
         "fak_id",
         "fak_title",
         J.integer_field(F.col("_doc"), "$.id").alias("wp_id"),
@@ -104,13 +107,14 @@ def unit_course_objects(unit_rows: DataFrame) -> DataFrame:
     )
 
 
-def editor_elements(unit_rows: DataFrame) -> DataFrame:
+def editor_elements(unit_rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per element of each course's ``editors`` array: ``wp_id``,
-    ``editor_id`` and the five text fields."""
-    objs = unit_course_objects(unit_rows)
-    ex = objs.select("wp_id", F.explode(J.elements(J.field(F.col("_doc"), "$.editors"))).alias("_e"))
+    ``editor_id`` and the five text fields, plus the ``keep`` columns of the row."""
+    objs = unit_course_objects(unit_rows, keep)
+    ex = objs.select(*keep, "wp_id", F.explode(J.elements(J.field(F.col("_doc"), "$.editors"))).alias("_e"))
     e = F.col("_e")
     return ex.select(
+        *keep,
         "wp_id",
         F.when(J.is_object(e), J.typed_field(e, "$.id", "bigint")).alias("editor_id"),
         *[J.text_field(e, f"$.{f}").alias(f) for f in EDITOR_FIELDS],

@@ -17,6 +17,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.quality import as_rejected
 from ..session import run_folder
 from . import detail as D
 from . import marts as M
@@ -47,10 +48,11 @@ class Warehouse:
         store: str | None = _AUTO,
         persist: tuple[str, ...] = (STAGING,),
         given: dict[str, DataFrame] | None = None,
+        max_id: int = 7256,
     ):
         self.spark = spark
         self.base = base
-        self.min_id = min_id
+        self.min_id, self.max_id = min_id, max_id
         self.store = run_folder(spark, "warehouse") if store == _AUTO else store
         self.persist = persist
         self.written: dict[str, str] = {}
@@ -70,6 +72,14 @@ class Warehouse:
         self.written[name] = path
         return self.spark.read.parquet(path)
 
+    def set_aside(self, name: str, rejected: DataFrame) -> None:
+        """Write the rows that table ``name`` rejected, with the reason."""
+        as_rejected(rejected, name).write.mode("errorifexists").parquet(f"{self.store}/quarantine/{name}")
+
+    def quarantine(self) -> DataFrame:
+        """All rows set aside in this run: ``table``, ``reason`` and ``record`` (the row as JSON)."""
+        return self.spark.read.parquet(f"{self.store}/quarantine/*")
+
     def work(self, name: str, df: DataFrame) -> DataFrame:
         """Write an intermediate result that several steps read (when this
         warehouse writes anything at all)."""
@@ -120,6 +130,17 @@ class Warehouse:
     def course_details(self) -> S.Staged:
         return self._staged("course_details", lambda: S.stage_course_details(self.raw("course_detail_responses")))
 
+    @cached_property
+    def courses_by_year(self) -> S.Staged:
+        return self._staged(
+            "courses_by_year",
+            lambda: S.stage_courses_by_year(self.raw("by_year_responses"), self.raw("plan_docs"), self.raw("plan_files"), self.max_id),
+        )
+
+    @cached_property
+    def plan_blocks(self) -> S.Staged:
+        return self._staged("plan_blocks", lambda: S.stage_plan_blocks(self.raw("plan_files")))
+
     @cached_property
     def online_courses(self) -> S.Staged:
         return self._staged("online_courses", lambda: S.stage_online_courses(self.raw("online_course_pages")))

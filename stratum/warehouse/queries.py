@@ -21,116 +21,126 @@ def _w(spark: SparkSession, base: str, **kw) -> Warehouse:
 
 # ---------------------------------------------------------------- staging
 
-def stage_plan_documents(spark, base) -> DataFrame:
-    return _w(spark, base).plan_documents.rows
+# Each keeps the rows it can't use, with the reason: see Warehouse.quarantine.
 
+def _kept(w: Warehouse, name: str) -> DataFrame:
+    """Rows of table ``name``, after the ones it rejected are set aside."""
+    table = getattr(w, name)
+    w.set_aside(name, table.quarantine if isinstance(table, S.Staged) else table.violations)
+    return table.rows
 
-def stage_practices(spark, base) -> DataFrame:
-    return _w(spark, base).practices.rows
 
+def stage_plan_documents(spark, base, **kw) -> DataFrame:
+    return _kept(_w(spark, base, **kw), "plan_documents")
 
-def stage_unit_courses(spark, base) -> DataFrame:
-    return _w(spark, base).unit_courses.rows
 
+def stage_practices(spark, base, **kw) -> DataFrame:
+    return _kept(_w(spark, base, **kw), "practices")
 
-def stage_online_courses(spark, base) -> DataFrame:
-    return _w(spark, base).online_courses.rows
+
+def stage_unit_courses(spark, base, **kw) -> DataFrame:
+    return _kept(_w(spark, base, **kw), "unit_courses")
+
+
+def stage_online_courses(spark, base, **kw) -> DataFrame:
+    return _kept(_w(spark, base, **kw), "online_courses")
 
 
 def stage_evaluation_tools(spark, base) -> DataFrame:
     return _w(spark, base).evaluation_tools
 
 
-def stage_plan_details(spark, base, min_id: int = 7290) -> DataFrame:
-    return _w(spark, base, min_id=min_id).plan_details.rows
+def stage_plan_details(spark, base, **kw) -> DataFrame:
+    return _kept(_w(spark, base, **kw), "plan_details")
 
 
-def stage_course_details(spark, base) -> DataFrame:
-    return _w(spark, base).course_details.rows
+def stage_course_details(spark, base, **kw) -> DataFrame:
+    return _kept(_w(spark, base, **kw), "course_details")
 
 
 def stage_course_changes(spark, base) -> DataFrame:
     return _w(spark, base).course_changes
 
 
-def stage_markup(spark, base) -> DataFrame:
-    return _w(spark, base).markup.rows
+def stage_markup(spark, base, **kw) -> DataFrame:
+    return _kept(_w(spark, base, **kw), "markup")
 
 
-def stage_plan_descriptions(spark, base) -> DataFrame:
-    return _w(spark, base).plan_descriptions.rows
+def stage_plan_descriptions(spark, base, **kw) -> DataFrame:
+    return _kept(_w(spark, base, **kw), "plan_descriptions")
 
 
-def stage_plan_blocks(spark, base) -> DataFrame:
-    w = _w(spark, base)
-    return S.stage_plan_blocks(w.raw("plan_files")).rows
+def stage_plan_blocks(spark, base, **kw) -> DataFrame:
+    return _kept(_w(spark, base, **kw), "plan_blocks")
 
 
-def stage_courses_by_year(spark, base, max_id: int = 7256) -> DataFrame:
-    w = _w(spark, base)
-    return S.stage_courses_by_year(
-        w.raw("by_year_responses"), w.raw("plan_docs"), w.raw("plan_files"), max_id
-    ).rows
+def stage_courses_by_year(spark, base, **kw) -> DataFrame:
+    return _kept(_w(spark, base, **kw), "courses_by_year")
 
 
 # ---------------------------------------------------------------- detail
 
-def build_directions(spark, base) -> DataFrame:
-    return _w(spark, base).directions.rows
+def _built(spark: SparkSession, base: str, **kw) -> Warehouse:
+    """A warehouse that writes its detail tables too."""
+    return _w(spark, base, persist=(STAGING, DETAIL), **kw)
+
+
+def build_directions(spark, base, **kw) -> DataFrame:
+    return _kept(_built(spark, base, **kw), "directions")
 
 
 def build_levels(spark, base) -> DataFrame:
-    return _w(spark, base).levels
+    return _built(spark, base).levels
 
 
-def build_editors(spark, base) -> DataFrame:
-    return _w(spark, base).editors.rows
+def build_editors(spark, base, **kw) -> DataFrame:
+    return _kept(_built(spark, base, **kw), "editors")
 
 
-def build_states(spark, base) -> DataFrame:
-    return _w(spark, base).states.rows
+def build_states(spark, base, **kw) -> DataFrame:
+    return _kept(_built(spark, base, **kw), "states")
 
 
 def build_units(spark, base) -> DataFrame:
-    return _w(spark, base).units
+    return _built(spark, base).units
 
 
 def build_plans(spark, base) -> DataFrame:
-    return _w(spark, base).plans
+    return _built(spark, base).plans
 
 
 def build_courses(spark, base) -> DataFrame:
-    return _w(spark, base).courses
+    return _built(spark, base).courses
 
 
 def build_course_editors(spark, base) -> DataFrame:
-    return _w(spark, base).course_editors
+    return _built(spark, base).course_editors
 
 
 def build_course_plans(spark, base) -> DataFrame:
-    return _w(spark, base).course_plans
+    return _built(spark, base).course_plans
 
 
-def build_markup(spark, base) -> DataFrame:
-    return _w(spark, base).markup_detail.rows
+def build_markup(spark, base, **kw) -> DataFrame:
+    return _kept(_built(spark, base, **kw), "markup_detail")
 
 
 def build_online_courses(spark, base) -> DataFrame:
-    return _w(spark, base).online_course_topics
+    return _built(spark, base).online_course_topics
 
 
 # ---------------------------------------------------------------- marts
 
 def mart_plans(spark, base) -> DataFrame:
-    return _w(spark, base).mart_plans
+    return _w(spark, base, persist=(STAGING, DETAIL, MARTS)).mart_plans
 
 
 def mart_courses(spark, base) -> DataFrame:
-    return _w(spark, base).mart_courses
+    return _w(spark, base, persist=(STAGING, DETAIL, MARTS)).mart_courses
 
 
 def mart_course_editors(spark, base) -> DataFrame:
-    return _w(spark, base).mart_course_editors
+    return _w(spark, base, persist=(STAGING, DETAIL, MARTS)).mart_course_editors
 
 
 # ---------------------------------------------------------------- reports
@@ -350,6 +360,13 @@ def api_staging_run(spark, base) -> DataFrame:
     return run(spark, base, run_folder(spark, "api_staging_run"))
 
 
+def upsert_dimensions(spark, base) -> DataFrame:
+    from ..plans.dimensions import upsert_dimensions as run
+    from ..session import run_folder
+
+    return run(spark, base, run_folder(spark, "upsert_dimensions"))
+
+
 def refresh_detail_layer(spark, base) -> DataFrame:
     from ..plans.jobs import refresh_detail_layer as run
 

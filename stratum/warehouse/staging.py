@@ -556,19 +556,23 @@ def description_records(chosen: DataFrame, with_blocks: bool) -> tuple[DataFrame
     return out, bad
 
 
-def stage_plan_descriptions(files: DataFrame, raw_docs: DataFrame) -> Staged:
-    """Plan descriptions for every external plan id named in plan documents,
-    from the old export when present, upserted by record id (a later element
-    of a file wins)."""
-    chosen = pick_files(files, requested_plan_ids(raw_docs))
-    recs, bad = description_records(chosen, with_blocks=False)
+def latest_descriptions(recs: DataFrame) -> DataFrame:
+    """One description per record id: that of the newest file, and of its
+    later element; records without an id are all kept."""
     keyed = first_per_key(
         recs.where(F.col("id").isNotNull()),
         ["id"],
         [desc("modified_at"), desc("file_name"), desc("_pos")],
     )
-    rows = keyed.unionByName(recs.where(F.col("id").isNull()))
-    return Staged(rows.select(*DESCRIPTION_COLUMNS), bad)
+    return keyed.unionByName(recs.where(F.col("id").isNull())).select(*DESCRIPTION_COLUMNS)
+
+
+def stage_plan_descriptions(files: DataFrame, raw_docs: DataFrame) -> Staged:
+    """Plan descriptions for every external plan id named in plan documents,
+    from the old export when present, upserted by record id."""
+    chosen = pick_files(files, requested_plan_ids(raw_docs))
+    recs, bad = description_records(chosen, with_blocks=False)
+    return Staged(latest_descriptions(recs), bad)
 
 
 def stage_plan_blocks(
