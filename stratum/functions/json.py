@@ -35,18 +35,6 @@ def is_malformed(col: Column | str) -> Column:
     return c.isNotNull() & parse(c).isNull()
 
 
-def kind(v: Column) -> Column:
-    """Top-level kind of a VARIANT: 'object', 'array', 'null' or a scalar type name."""
-    s = F.schema_of_variant(v)
-    return (
-        F.when(v.isNull(), F.lit(None))
-        .when(F.is_variant_null(v), F.lit("null"))
-        .when(s.startswith("OBJECT"), F.lit("object"))
-        .when(s.startswith("ARRAY"), F.lit("array"))
-        .otherwise(s)
-    )
-
-
 def is_object(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 

@@ -585,92 +585,6 @@ def most_shared_courses(elements: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
-def kpis_by_slice(
-    plans: DataFrame,
-    course_plans: DataFrame,
-    mart_courses: DataFrame,
-    mart_editors: DataFrame,
-    courses: DataFrame,
-    descriptions: DataFrame,
-) -> DataFrame:
-    """The four dashboard KPIs by slice, in one aggregation.
-
-    Plan KPIs (verified share, wrong-workload share) and course KPIs
-    (approved share, described share) are computed per slice value over
-    distinct (slice value, entity) facts, so a plan reached through many
-    courses or editors counts once. Slices: programme_year, level,
-    study_year, programme_unit (faculty of the plan description),
-    course_unit and editor (plans reach them through the course-plan
-    bridge). Output: slice, value, plans, verified_share,
-    wrong_workload_share, courses, approved_share, described_share.
-    """
-    from .reports import is_verified, workload_ok
-
-    p = plans.where(F.col("app_isu_id").isNotNull()).select(
-        "app_isu_id", "year", "qualification", "on_check", "laboriousness",
-        F.to_json(F.struct("app_isu_id", "year", "qualification", "on_check", "laboriousness")).alias("_plan"),
-        is_verified(F.col("on_check")).alias("_verified"),
-        (~workload_ok(F.col("qualification"), F.col("laboriousness"))).alias("_wrong"),
-    )
-    mc = mart_courses.where(F.col("wp_id").isNotNull()).select("wp_id", "unit_title", "wp_status")
-    described = latest_descriptions(courses).select("wp_id", F.col("_filled").alias("_described"))
-    c = mc.join(described, "wp_id", "left").select(
-        "wp_id", "unit_title",
-        (F.col("wp_status") == APPROVED_LABEL).alias("_approved"),
-        F.coalesce(F.col("_described"), F.lit(False)).alias("_described"),
-    )
-    bridge = course_plans.where(F.col("wp_id").isNotNull() & F.col("up_id").isNotNull()).select(
-        F.col("wp_id"), F.col("up_id").alias("app_isu_id")
-    ).distinct()
-    eds = mart_editors.where(F.col("editor_id").isNotNull()).select("wp_id", "editor_name").distinct()
-    fac = descriptions.select(F.col("id").alias("app_isu_id"), F.col("faculty_name")).distinct()
-
-    def plan_facts(slice_name: str, df: DataFrame, value: Column) -> DataFrame:
-        return df.select(
-            F.lit(slice_name).alias("slice"), value.cast("string").alias("value"),
-            "_plan", "_verified", "_wrong",
-            F.lit(None).cast("bigint").alias("_course"),
-            F.lit(None).cast("boolean").alias("_approved"),
-            F.lit(None).cast("boolean").alias("_described"),
-        ).distinct()
-
-    def course_facts(slice_name: str, df: DataFrame, value: Column) -> DataFrame:
-        return df.select(
-            F.lit(slice_name).alias("slice"), value.cast("string").alias("value"),
-            F.lit(None).cast("string").alias("_plan"),
-            F.lit(None).cast("boolean").alias("_verified"),
-            F.lit(None).cast("boolean").alias("_wrong"),
-            F.col("wp_id").alias("_course"), "_approved", "_described",
-        ).distinct()
-
-    plan_course = p.join(bridge, "app_isu_id").join(c, "wp_id")
-    course_plan = c.join(bridge, "wp_id").join(p.select("app_isu_id", "year", "qualification").distinct(), "app_isu_id")
-    facts = [
-        plan_facts("programme_year", p, F.concat_ws(" ", F.col("app_isu_id").cast("string"), F.col("year").cast("string"))),
-        plan_facts("level", p, F.col("qualification")),
-        plan_facts("study_year", p, F.col("year")),
-        plan_facts("programme_unit", p.join(fac, "app_isu_id", "left"), F.col("faculty_name")),
-        plan_facts("course_unit", plan_course, F.col("unit_title")),
-        plan_facts("editor", plan_course.join(eds, "wp_id"), F.col("editor_name")),
-        course_facts("course_unit", c, F.col("unit_title")),
-        course_facts("editor", c.join(eds, "wp_id"), F.col("editor_name")),
-        course_facts("level", course_plan, F.col("qualification")),
-        course_facts("study_year", course_plan, F.col("year")),
-    ]
-    allf = facts[0]
-    for f in facts[1:]:
-        allf = allf.unionByName(f)
-    one = F.lit(1)
-    return allf.groupBy("slice", "value").agg(
-        F.count(F.col("_plan")).alias("plans"),
-        ratio(F.count(F.when(F.col("_verified"), one)), F.count(F.col("_plan"))).alias("verified_share"),
-        ratio(F.count(F.when(F.col("_wrong"), one)), F.count(F.col("_plan"))).alias("wrong_workload_share"),
-        F.count(F.col("_course")).alias("courses"),
-        ratio(F.count(F.when(F.col("_approved"), one)), F.count(F.col("_course"))).alias("approved_share"),
-        ratio(F.count(F.when(F.col("_described"), one)), F.count(F.col("_course"))).alias("described_share"),
-    )
-
-
 def unit_title_history(raw_units: DataFrame) -> DataFrame:
     """Per unit, every title it was listed under: the first and last load
     time that carried it and the number of load days, so that renames

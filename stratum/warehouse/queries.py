@@ -5,11 +5,14 @@ given.
 
 from __future__ import annotations
 
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources import pages
 from . import analysis as A
+from . import audits, prerequisites, slices
 from . import reports as Rp
 from . import staging as S
 from .model import DETAIL, MARTS, STAGING, Warehouse
@@ -319,13 +322,65 @@ def most_shared_courses(spark, base, k: int = 20) -> DataFrame:
 
 
 def kpis_by_slice(spark, base) -> DataFrame:
-    # ten fact branches read the same marts: write every layer once
-    w = _w(spark, base, persist=(STAGING, DETAIL, MARTS))
-    return A.kpis_by_slice(
-        w.plans, w.course_plans, w.mart_courses, w.mart_course_editors, w.courses, w.plan_descriptions.rows
+    w = _built(spark, base)
+    return slices.kpis_by_slice(
+        w.plans, w.course_plans, latest_states(w), w.course_editors, w.unit_objects, w.plan_descriptions.rows,
+        A.read_parent_child(w.raw("by_year_responses")),
     )
 
 
+def latest_states(w: Warehouse) -> DataFrame:
+    return A.latest_course_state(w.course_changes)
+
+
+def earliest_course_stage(spark, base) -> DataFrame:
+    w = _w(spark, base)
+    return prerequisites.earliest_course_stage(w.markup.rows, w.work)
+
+
+def unmet_prerequisites(spark, base) -> DataFrame:
+    w = _w(spark, base)
+    return prerequisites.unmet_prerequisites(w.raw("by_year_responses"), w.markup.rows)
+
+
+def check_detail_links(spark, base) -> DataFrame:
+    """For every link between detail tables, how many rows point nowhere."""
+    w = _built(spark, base)
+    links = [
+        ("build_courses.unit_id", w.courses, w.units, "id"),
+        ("build_courses.wp_status", w.courses, w.states.rows, "id"),
+        ("build_course_editors.editor_id", w.course_editors, w.editors.rows, "id"),
+        ("build_course_editors.wp_id", w.course_editors, w.courses, "wp_id"),
+        ("build_course_plans.wp_id", w.course_plans, w.courses, "wp_id"),
+        ("build_markup.id", w.markup_detail.rows, w.courses, "wp_id"),
+        ("build_course_plans.up_id", w.course_plans, w.plans, "app_isu_id"),
+    ]
+    checked = [audits.check_link(link, left, link.split(".")[1], right, target) for link, left, right, target in links]
+    return reduce(DataFrame.unionByName, checked)
+
+
+def load_audit(spark, base, min_id: int = 7290) -> DataFrame:
+    """What became of every record received, per source and daily load."""
+    w = _w(spark, base, min_id=min_id)
+    docs, practices, details = w.raw("plan_docs"), w.raw("practices"), w.raw("plan_detail_responses").where(F.col("key") > min_id)
+    documents, answers = S.plan_doc_records(docs), S.plan_detail_records(details, min_id)
+    internships, broken = S.practice_snapshots(practices)
+    return reduce(DataFrame.unionByName, [
+        audits.load_fates("plan_docs", "load_ts", docs, documents.quarantine, documents.rows, w.plan_documents.rows),
+        audits.load_fates("practices", "load_ts", practices, broken, internships, w.practices.rows),
+        audits.load_fates("plan_detail_responses", "fetched_at", details, answers.quarantine, answers.rows, w.plan_details.rows),
+    ])
+
+
+def fetch_paged_listing(spark, base, **kw) -> DataFrame:
+    """Fetch the online-course listing of every run, answered from its log."""
+    w = _w(spark, base, **kw)
+    log = w.raw("online_course_pages")
+    landed = pages.fetch_paged_listing(log.select("run_id"), pages.replayed(log), w.work)
+    w.set_aside("listing_pages", pages.failed_pages(landed))
+    return landed
+
+
 def stable_state_ids(spark, base) -> DataFrame:
     from .detail import stable_state_ids as build
 

@@ -129,7 +129,7 @@ def plan_approval_report(mart_plans: DataFrame, mart_courses: DataFrame, mart_ed
     j = (
         p.join(mc, p["app_isu_id"] == mc["_wp"], "left")
         .join(units, "unit_id", "left")
-        .join(ed, F.col("app_isu_id") == F.col("_ewp"), "left")
+        .join(ed, F.col("_wp") == F.col("_ewp"), "left")
     )
     return (
         j.groupBy("year", "qualification", "app_isu_id", "discipline_unit", "edu_program_unit", "on_check")

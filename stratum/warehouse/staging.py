@@ -398,9 +398,8 @@ def stage_evaluation_tools(raw_assessments: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- per-key responses
 
-def stage_plan_details(responses: DataFrame, min_id: int = 7290) -> Staged:
-    """Versioned plan details (external id, approval status, workload, plan array)
-    from per-plan responses with key above ``min_id``."""
+def plan_detail_records(responses: DataFrame, min_id: int = 7290) -> Staged:
+    """Plan details of usable responses with key above ``min_id``, and the failed ones."""
     c = R.classify(responses.where(F.col("key") > min_id), R.PER_KEY)
     bad = R.failed(c).drop("doc")
     d = F.col("doc")
@@ -412,14 +411,20 @@ def stage_plan_details(responses: DataFrame, min_id: int = 7290) -> Staged:
         J.json_text_field(d, "$.academic_plan_in_field_of_study").alias(AP),
         "fetched_at",
         "body",
-    ).withColumn("load", F.to_date("fetched_at"))
-    snaps = first_per_key(snap, ["id", "load"], [desc("fetched_at"), desc("body")])
+    )
+    return Staged(snap.withColumn("load", F.to_date("fetched_at")), bad)
+
+
+def stage_plan_details(responses: DataFrame, min_id: int = 7290) -> Staged:
+    """Versioned plan details: external id, approval status, workload and plan array."""
+    recs = plan_detail_records(responses, min_id)
+    snaps = first_per_key(recs.rows, ["id", "load"], [desc("fetched_at"), desc("body")])
     v = versions_from_loads(snaps, ["id"], "load", ["ap_isu_id", "on_check", "laboriousness", AP])
     rows = v.select(
         "id", "ap_isu_id", "on_check", "laboriousness", AP,
         F.col("fetched_at").alias("valid_from"), "is_current",
     )
-    return Staged(rows, bad)
+    return Staged(rows, recs.quarantine)
 
 
 COURSE_DETAIL_TEXT = ["discipline_code", "title", "description"]
