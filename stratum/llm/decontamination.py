@@ -93,8 +93,18 @@ def find_benchmark_items(
     ).where(F.col("containment") >= containment)
 
 
-def without_benchmark_items(docs: DataFrame, items: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows that hold a benchmark item; same columns."""
+def without_benchmark_items(docs: DataFrame, items: DataFrame, text_col: str = "text", item_text_col: str = "text") -> DataFrame:
+    """``docs`` without the rows that hold a benchmark item; same columns.
+
+    An item of fewer than five words, such as "House", says nothing inside
+    other text. It only counts where it is a whole line or the whole text.
+    """
     rows, key = with_row_key(docs)  # ids may be missing or shared
-    found = written(find_benchmark_items(rows, items, key, text_col).select(F.col("doc").alias(key)).distinct(), "leaks")
-    return rows.join(found, key, "left_anti").select(*docs.columns)
+    words = _words(F.col(item_text_col))
+    long_items = items.where(F.size(words) >= WORDS)
+    found = find_benchmark_items(rows, long_items, key, text_col, item_text_col=item_text_col).select(F.col("doc").alias(key))
+    short = items.where((F.size(words) < WORDS) & (F.get(words, F.lit(0)) != "")).select(F.array_join(words, " ").alias("said")).distinct()
+    if not short.isEmpty():
+        lines = rows.select(key, F.explode(F.array_append(F.split(text_col, r"\R"), F.col(text_col))).alias("line"))
+        found = found.unionByName(lines.select(key, F.array_join(_words(F.col("line")), " ").alias("said")).join(short, "said", "left_semi").select(key))
+    return rows.join(written(found.distinct(), "leaks"), key, "left_anti").select(*docs.columns)

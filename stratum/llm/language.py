@@ -27,8 +27,13 @@ from stratum.llm.tables import free_names, written
 UNKNOWN = "und"
 #: Trigram bins; a power of two.
 BINS = 1 << 15
-#: Form of a language code, with or without a region or script.
-CODE = r"^[A-Za-z]{2,3}([-_][A-Za-z0-9]+)?$"
+#: A language code, with or without regions or scripts after it.
+CODE = r"^([A-Za-z]{2,3})([-_][A-Za-z0-9]+)*$"
+
+
+def language_code(declared: Column) -> Column:
+    """The language part of a declared code, in lower case; empty for anything else."""
+    return F.coalesce(F.lower(F.regexp_extract(F.trim(declared.cast("string")), CODE, 1)), F.lit(""))
 
 
 def _bins(text: str) -> np.ndarray:
@@ -64,33 +69,36 @@ class TextModel:
 
 
 def fit_on_declared(
-    docs: DataFrame, text_col: str, declared: Column, id_col: str, rows_per_language: int = 300,
-    longest: int = 20_000, least_texts: int = 10, least_share: float = 0.005,
+    docs: DataFrame, text_col: str, declared: Column, id_col: str, rows_per_language: int = 300, least_texts: int = 10
 ) -> TextModel:
     """Fit the text model on a bounded sample of texts by their declared language.
 
-    About ``rows_per_language`` rows, of longer texts the first ``longest``
-    characters, for every language code that at least ``least_texts`` rows
-    declare. Other names count as languages where at least ``least_share`` of
-    the rows declare them, so that free text in their place stays bounded.
+    About ``rows_per_language`` whole texts for every language code that at
+    least ``least_texts`` rows declare, whatever the size of the table.
+    Regions and scripts don't count, and other names declare nothing.
     """
-    named = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), declared.alias("label"))
-    named = named.where((F.length("text") > 0) & (F.length("label") > 0))
-    is_common = F.col("count") >= least_share * docs.count()
-    common = named.groupBy("label").count().where(is_common | F.col("label").rlike(CODE) & (F.col("count") >= least_texts))
-    counts = {r["label"]: r["count"] for r in common.collect()}
+    named = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), language_code(declared).alias("label"))
+    named = named.where((F.length("text") > 0) & (F.col("label") != ""))
+    counts = {r["label"]: r["count"] for r in named.groupBy("label").count().where(F.col("count") >= least_texts).collect()}
     if not counts:
         return TextModel([], np.full((BINS, 1), -np.log(BINS), np.float32))
     share = F.create_map(*(F.lit(x) for k, n in counts.items() for x in (k, min(1.0, rows_per_language / n))))
     chance = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1_000_000)) / 1e6
-    sample = named.where(chance < share[F.col("label")]).select("label", F.substring("text", 1, longest).alias("text"))
+    sample = named.where(chance < share[F.col("label")]).select("label", "text")
+
+    def count_trigrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for label, texts in batch.groupby("label")["text"]:
+                total = sum(np.bincount(_bins(t), minlength=BINS) for t in texts)
+                yield pd.DataFrame({"label": [label], "trigrams": [total.astype(np.int64).tobytes()]})
 
-    def count_trigrams(texts: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.bincount(_bins(t), minlength=BINS) for t in texts["text"])
-        return pd.DataFrame({"label": texts["label"].iloc[:1], "trigrams": [total.astype(np.int32).tobytes()]})
+    def add_up(counts: pd.DataFrame) -> pd.DataFrame:
+        total = sum(np.frombuffer(c, np.int64) for c in counts["trigrams"])
+        return pd.DataFrame({"label": counts["label"].iloc[:1], "trigrams": [total.tobytes()]})
 
-    counted = sample.groupBy("label").applyInPandas(count_trigrams, "label string, trigrams binary").collect()
-    return TextModel.fit({r["label"]: np.frombuffer(r["trigrams"], np.int32) for r in counted})
+    form = "label string, trigrams binary"
+    counted = sample.mapInPandas(count_trigrams, form).groupBy("label").applyInPandas(add_up, form).collect()
+    return TextModel.fit({r["label"]: np.frombuffer(r["trigrams"], np.int64) for r in counted})
 
 
 def identify_languages(
@@ -129,11 +137,13 @@ def identify_languages(
     def first_greatest(values: Column) -> Column:
         return F.array_position(values, F.array_max(values)).cast("int")
 
-    known = F.when(key(declared).isin(languages), key(declared)).otherwise("") if languages else F.lit("")
-    scored = docs.withColumns({
-        scores: F.pandas_udf(score, "array<double>")(F.col(text_col)), said: known, at_host: key(host), at_suffix: key(suffix),
-    })
-    scored = written(scored.withColumn(best, first_greatest(F.col(scores))), "languages")
+    code = F.lit("") if declared is None else language_code(declared)
+    known = F.when(code.isin(languages), code).otherwise("") if languages else F.lit("")
+    # texts are scored once for the counts and once more for the result, which costs less than writing them;
+    # called nondeterministic, the function is evaluated once per pass whatever reads its result
+    score_texts = F.pandas_udf(score, "array<double>").asNondeterministic()
+    scored = docs.withColumns({scores: score_texts(F.col(text_col)), said: known, at_host: key(host), at_suffix: key(suffix)})
+    scored = scored.withColumn(best, first_greatest(F.col(scores)))
 
     counts = written(
         scored.where((F.col(best) <= size) & F.col(best).isNotNull())

@@ -74,14 +74,9 @@ def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        yield pd.DataFrame({"id": batch["id"], "shingles": [shingle_set(t).tobytes() for t in batch["text"]]})
-
-
-def _common(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Shingles that two sets share."""
-    return pd.Series([
-        len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True)) for x, y in zip(a, b)
-    ], dtype="int64")
+        for at in range(0, len(batch), 500):
+            part = batch.iloc[at : at + 500]
+            yield pd.DataFrame({"id": part["id"], "shingles": [shingle_set(t).view(np.int64) for t in part["text"]]})
 
 
 def _different_bits(a: str, b: str) -> Column:
@@ -114,14 +109,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     bits = leaders.join(placed.select("id").distinct(), "id", "left_semi").select("id", "bits")
     bits = written(bits, "bits")
     sets = texts.join(bits.select("id"), "id", "left_semi").dropDuplicates(["id"])
-    sets = written(sets.mapInPandas(_sets, f"id {id_type}, shingles binary"), "shingles")
+    sets = written(sets.mapInPandas(_sets, f"id {id_type}, shingles array<long>"), "shingles")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """Pairs ``a``, ``b`` whose full sets are similar enough."""
         one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a"))
         two = sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b"))
-        common = F.pandas_udf(_common, "long")("set_a", "set_b")
-        size = (F.octet_length("set_a") + F.octet_length("set_b")) / 8
+        common, size = F.size(F.array_intersect("set_a", "set_b")), F.size("set_a") + F.size("set_b")
         both = pairs.join(one, "a").join(two, "b").select("a", "b", size.alias("size"), common.alias("common"))
         return both.where(100 * F.col("common") >= similarity * (F.col("size") - F.col("common"))).select("a", "b")
 

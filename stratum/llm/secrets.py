@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratum.llm.tables import free_names, written
+from stratum.llm.tables import free_names
 
 #: Kinds of spans, in their order where two spans start together.
 KINDS = ("assign", "access", "hex", "random")
@@ -103,9 +103,12 @@ def scan(text: str) -> list[tuple[str, int, int, float | None]]:
     found = [(m.start(), 0, m.end(), None) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [(m.start(), 1, m.end(), None) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [(m.start(), 2, m.end(), None) for m in HEX.finditer(text)]
-    known = [(start, end) for start, _, end, _ in found]
+    known, at, reach = sorted((start, end) for start, _, end, _ in found), 0, 0
     for m in TOKEN.finditer(text):
-        if not any(a <= m.start() and m.end() <= b for a, b in known):
+        while at < len(known) and known[at][0] <= m.start():
+            reach = max(reach, known[at][1])  # the furthest end of all spans that start before
+            at += 1
+        if reach < m.end():
             found.append((m.start(), 3, m.end(), wording_log_p(m[0])))
     found.sort(key=lambda s: s[:3])
     return [(KINDS[kind], start, end, log_p) for start, kind, end, log_p in found]
@@ -163,8 +166,10 @@ def find_secrets(docs: DataFrame, text_col: str = "text", rate: float = 0.01) ->
         for texts in batches:
             yield pd.Series([_with_tokens(t) if t else [] for t in texts], dtype="object")
 
-    docs = docs.drop("spans")
-    scanned = written(docs.withColumn("spans", F.pandas_udf(scan_all, SPANS)(F.col(text_col))), "secrets")
+    # texts are scanned once for the limits and once more for the result, which costs less than writing them;
+    # called nondeterministic, the function is evaluated once per pass whatever reads its result
+    scan_texts = F.pandas_udf(scan_all, SPANS).asNondeterministic()
+    scanned = docs.drop("spans").withColumn("spans", scan_texts(F.col(text_col)))
     candidates = scanned.select(
         F.explode(F.filter("spans", lambda s: s["log_p"].isNotNull())).alias("span")
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,10 +24,21 @@ def written(df: DataFrame, job: str) -> DataFrame:
 def with_row_key(df: DataFrame) -> tuple[DataFrame, str]:
     """``df`` with a column that tells all rows apart, and its name.
 
-    The keys are written once, so every later use sees the same ones.
+    A row read from a file is known by the file and its place there, which
+    every later read sees alike. Other tables are written first.
     """
-    (key,) = free_names(df, "row_key")
-    return written(df.withColumn(key, F.monotonically_increasing_id()), "row_keys"), key
+    key, path, place = free_names(df, "row_key", "row_file", "row_place")
+    try:
+        placed = df.select("*", F.col("_metadata.file_path").alias(path), F.col("_metadata.row_index").alias(place))
+    except AnalysisException as missing:
+        if not (missing.getCondition() or "").startswith("UNRESOLVED_COLUMN"):
+            raise
+        return with_row_key(written(df, "row_keys"))
+    files = sorted(r[0] for r in placed.select(path).distinct().collect())  # the driver lists them for any read
+    numbers = df.sparkSession.createDataFrame(list(enumerate(files)), f"`{key}` long, `{path}` string")
+    # one short row per file
+    numbered = placed.join(F.broadcast(numbers), path).withColumn(key, F.shiftleft(key, 40) + F.col(place))
+    return numbered.select(*df.columns, key), key
 
 
 def free_names(df: DataFrame, *wanted: str) -> list[str]:

@@ -252,3 +252,29 @@ def test_empty_tables(spark, docs):
         language.identify_languages(none, language.fit_on_declared(none, "text", F.col("Key"), "doc_id")),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_an_apostrophe_in_markup_hides_no_text():
+    def texts(html):
+        return [b.text for b in main_text.blocks(html)]
+
+    assert texts("<p title=O'Brien>It's here.</p><p>Next</p>") == ["It's here.", "Next"]
+    assert texts("""<p title="a > b" class = 'c > d'>x</p><p a='>y</p>""")[0] == "x"
+
+
+def test_short_benchmark_items_count_only_as_whole_lines(spark):
+    texts = ["The house is old and stands near the river", "intro\nHouse!\nmore text", "house", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "House"), (2, None), (3, " ")], "item_id long, text string")
+    kept = decontamination.without_benchmark_items(docs, items)
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 3, 4]
+
+
+def test_documents_in_rare_languages_are_kept_at_any_table_size(spark):
+    greek = "η γλώσσα αυτή είναι σπάνια και κανείς δεν την ξέρει καλά"
+    for others in (1000, 3000):
+        table = [(i, " ".join(words(i, 12)), "en", "a") for i in range(others)]
+        table += [(others + i, f"{greek} {i}", "el-GR", "a") for i in range(9)] + [(-1, "", "el", "a"), (-2, "?! 12", "el", "a")]
+        docs = spark.createDataFrame(table, "doc_id long, text string, lang string, source string")
+        kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+        assert kept.where(F.col("text").contains("γλώσσα")).count() == 9 and kept.where("doc_id < 0").count() == 0
