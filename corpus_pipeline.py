@@ -18,10 +18,16 @@ from stratum.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language can't be told, such as empty ones."""
+    """Drop documents that are in no language, such as empty ones or noise.
+
+    Languages with too few texts for a model can't be told from noise, so
+    documents that declare one are kept unless they hold no letters.
+    """
     model = language.fit_on_declared(docs, "text", F.col("lang"), "doc_id")
     found = language.identify_languages(docs, model, declared=F.col("lang"), host=F.col("source"))
-    return found.where(F.col("language") != language.UNKNOWN).select(*docs.columns)
+    code = language.language_code(F.col("lang"))
+    unjudged = (code != "") & ~code.isin(model.languages) & F.col("text").rlike(r"\p{L}")
+    return found.where((F.col("language") != language.UNKNOWN) | unjudged).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
