@@ -25,7 +25,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratum.llm.tables import free_names
 
 #: Kinds of spans, in their order where two spans start together.
 KINDS = ("assign", "access", "hex", "random")
@@ -123,7 +122,9 @@ def _with_tokens(text: str) -> list[tuple[str, int, int, float | None, bytes | N
 
 
 def _length_class(span: Column) -> Column:
-    return F.floor(2 * F.log2((span["end"] - span["start"]).cast("double"))).cast("int")
+    """Two classes per doubling of the length: the binary digits of its square, less one."""
+    length = (span["end"] - span["start"]).cast("long")
+    return F.length(F.bin(length * length)) - 1
 
 
 def discovery_limits(candidates: DataFrame, rate: float) -> dict[int, float]:
@@ -151,56 +152,58 @@ def discovery_limits(candidates: DataFrame, rate: float) -> dict[int, float]:
     return limits
 
 
+def _scanned(docs: DataFrame, text_col: str) -> DataFrame:
+    """``docs`` with all spans and candidates in the column ``spans``."""
+
+    def scan_all(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([_with_tokens(t) if t else [] for t in texts], dtype="object")
+
+    # called nondeterministic, the function is evaluated once whatever reads its result
+    return docs.drop("spans").withColumn("spans", F.pandas_udf(scan_all, SPANS).asNondeterministic()(F.col(text_col)))
+
+
+def _limits(docs: DataFrame, text_col: str, rate: float) -> dict[int, float]:
+    spans = _scanned(docs.select(text_col), text_col).select(F.explode("spans").alias("span"))
+    return discovery_limits(spans.where(F.col("span")["log_p"].isNotNull()), rate)
+
+
 def find_secrets(docs: DataFrame, text_col: str = "text", rate: float = 0.01) -> DataFrame:
     """Find secrets in every whole text.
 
     Returns all columns of ``docs`` plus ``spans``: an array of ``kind``,
     ``start``, ``end`` (code points, end exclusive) and ``log_p`` (of random
     tokens only), by start, then kind. ``rate`` is the share of false
-    discoveries accepted among random tokens.
+    discoveries accepted among random tokens. Texts are scanned twice, for
+    the limits and for the result, which costs less than writing them.
 
     A null or empty text has no spans. An input column ``spans`` is replaced.
     """
-
-    def scan_all(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series([_with_tokens(t) if t else [] for t in texts], dtype="object")
-
-    # texts are scanned once for the limits and once more for the result, which costs less than writing them;
-    # called nondeterministic, the function is evaluated once per pass whatever reads its result
-    scan_texts = F.pandas_udf(scan_all, SPANS).asNondeterministic()
-    scanned = docs.drop("spans").withColumn("spans", scan_texts(F.col(text_col)))
-    candidates = scanned.select(
-        F.explode(F.filter("spans", lambda s: s["log_p"].isNotNull())).alias("span")
-    )
-    limits = discovery_limits(candidates, rate)
+    limits = _limits(docs, text_col, rate)
     kept = F.filter("spans", lambda s: s["log_p"].isNull())
     if limits:
         limit = F.create_map(*(F.lit(x) for pair in limits.items() for x in pair))
         kept = F.filter("spans", lambda s: s["log_p"].isNull() | F.coalesce(s["log_p"] <= limit[_length_class(s)], F.lit(False)))
-    return scanned.withColumn("spans", F.transform(kept, lambda s: s.dropFields("token")))
+    return _scanned(docs, text_col).withColumn("spans", F.transform(kept, lambda s: s.dropFields("token")))
 
 
 def redact_secrets(docs: DataFrame, text_col: str = "text", mark: str = "[secret]", rate: float = 0.01) -> DataFrame:
     """``docs`` with every secret in the text replaced by ``mark``; same columns."""
+    limits = _limits(docs, text_col, rate)
 
-    def redact(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series([_without(t, s, mark) if len(s) else t for t, s in zip(texts, spans)], dtype="object")
+    def redact(texts: pd.Series) -> pd.Series:
+        return pd.Series([_without(t, limits, mark) if t else t for t in texts], dtype="object")
 
-    (own,) = free_names(docs, "secret_spans")
-    kept = docs.withColumnRenamed("spans", own) if "spans" in docs.columns else docs
-    found = find_secrets(kept, text_col, rate)
-    out = found.withColumn(
-        text_col,
-        F.when(F.size("spans") > 0, F.pandas_udf(redact, "string")(F.col(text_col), F.col("spans"))).otherwise(F.col(text_col)),
-    ).drop("spans")
-    return out.withColumnRenamed(own, "spans") if "spans" in docs.columns else out
+    return docs.withColumn(text_col, F.pandas_udf(redact, "string").asNondeterministic()(F.col(text_col)))
 
 
-def _without(text: str, spans: list, mark: str) -> str:
+def _without(text: str, limits: dict[int, float], mark: str) -> str:
     parts, at = [], 0
-    for span in spans:
-        if span["start"] >= at:
-            parts += [text[at : span["start"]], mark]
-        at = max(at, span["end"])
+    for _, start, end, log_p in scan(text):
+        length = end - start
+        if log_p is not None and not log_p <= limits.get((length * length).bit_length() - 1, -math.inf):
+            continue
+        if start >= at:
+            parts += [text[at:start], mark]
+        at = max(at, end)
     return "".join([*parts, text[at:]])
