@@ -40,18 +40,18 @@ class StagedHistory:
     """
 
     def __init__(self, w: Warehouse) -> None:
-        documents = _dated(w.plan_documents.rows, "id")
-        units = w.work("dated_unit_courses", _dated(w.unit_courses.rows, "fak_id"))
+        documents = dated(w.plan_documents.rows, "id")
+        units = w.work("dated_unit_courses", dated(w.unit_courses.rows, "fak_id"))
         self.states = w.work("dated_states", S.course_elements(documents, ["_from", "_to"]).select("_from", "_to", "status").distinct())
         self.editors = w.work("dated_editors", D.editor_elements(units, ["_from", "_to"]).drop("wp_id").distinct())
         self.units = w.work("dated_units", units.select("_from", "_to", "fak_id", "fak_title").distinct())
-        self.descriptions = w.work("dated_descriptions", _dated_descriptions(w.raw("plan_files"), w.raw("plan_docs")))
+        self.descriptions = w.work("dated_descriptions", dated_descriptions(w.raw("plan_files"), w.raw("plan_docs")))
 
     def descriptions_at(self, day: str) -> DataFrame:
-        return S.latest_descriptions(_current_at(self.descriptions, day))
+        return S.latest_descriptions(current_at(self.descriptions, day))
 
 
-def _dated(versions: DataFrame, key: str) -> DataFrame:
+def dated(versions: DataFrame, key: str) -> DataFrame:
     """Versioned rows with the day they came in (``_from``) and the day the next version did (``_to``)."""
     chain = versions.select(key, "valid_from").distinct()
     following = F.lead("valid_from").over(Window.partitionBy(key).orderBy("valid_from"))
@@ -59,7 +59,7 @@ def _dated(versions: DataFrame, key: str) -> DataFrame:
     return versions.join(chain, [key, "valid_from"])
 
 
-def _dated_descriptions(files: DataFrame, raw_docs: DataFrame) -> DataFrame:
+def dated_descriptions(files: DataFrame, raw_docs: DataFrame) -> DataFrame:
     """Description records, from the day on which a plan document first named their plan."""
     named = raw_docs.where(F.col(S.AP).isNotNull() & ~S.J.is_malformed(S.AP)).withColumn("_from", F.to_date("load_ts"))
     named = S.plan_entries(named, ["_from"]).where(F.col("ap_isu_id").isNotNull())
@@ -68,17 +68,17 @@ def _dated_descriptions(files: DataFrame, raw_docs: DataFrame) -> DataFrame:
     return S.plan_file_index(records).join(named, "ap_isu_id").withColumn("_to", F.lit(None).cast("date"))
 
 
-def _current_at(dated: DataFrame, day: str) -> DataFrame:
+def current_at(versions: DataFrame, day: str) -> DataFrame:
     at = F.lit(day).cast("date")
-    return dated.where((F.col("_from") <= at) & (F.col("_to").isNull() | (F.col("_to") > at)))
+    return versions.where((F.col("_from") <= at) & (F.col("_to").isNull() | (F.col("_to") > at)))
 
 
 DIMENSIONS = (
     Dimension("directions", "direction_code", "direction_name", lambda h, day: D.build_directions(h.descriptions_at(day)).rows.drop("id")),
     Dimension("levels", "level_name", "training_period", lambda h, day: D.build_levels(h.descriptions_at(day)).drop("id")),
-    Dimension("editors", "id", "username", lambda h, day: D.build_editors(_current_at(h.editors, day)).rows),
-    Dimension("states", "state_name", "cop_state", lambda h, day: D.build_states(_current_at(h.states, day)).rows.drop("id")),
-    Dimension("units", "id", "unit_title", lambda h, day: D.build_units(_current_at(h.units, day), h.descriptions_at(day))),
+    Dimension("editors", "id", "username", lambda h, day: D.build_editors(current_at(h.editors, day)).rows),
+    Dimension("states", "state_name", "cop_state", lambda h, day: D.build_states(current_at(h.states, day)).rows.drop("id")),
+    Dimension("units", "id", "unit_title", lambda h, day: D.build_units(current_at(h.units, day), h.descriptions_at(day))),
 )
 
 

@@ -15,6 +15,7 @@ import hashlib
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from ..session import run_folder
 from ..warehouse import detail as D
 from ..warehouse import staging as S
+from ..warehouse.catalogue import as_records, read_csv, write_csv
 from ..warehouse.model import Warehouse
 from ..warehouse.schemas import RAW_TABLES, RESPONSE_LOGS, raw
 from .quarantine import replace_set_aside, set_aside
@@ -245,6 +247,21 @@ def refresh_marts(spark: SparkSession, base: str, store: str | None = None) -> D
     return summary(spark, _refresh(w, tables, MART_TABLES))
 
 
+def export_marts(w: Warehouse, root: str) -> DataFrame:
+    """Export the three marts of ``w`` as CSV files; returns every row as read from them.
+
+    Each mart gets a new folder under ``root``; its commit record then names
+    it as the export to use, in place of the earlier one.
+    """
+    store, records = TableStore(w.spark, root), []
+    for name in MART_TABLES:
+        mart, path = getattr(w, name), f"{store.root}/{name}/{uuid.uuid4().hex}"
+        write_csv(mart, path)
+        store.commit(name, path, None)
+        records.append(as_records(read_csv(mart, path), name))
+    return reduce(DataFrame.unionByName, records)
+
+
 def restart_plan_document_load(spark: SparkSession, base: str, root: str, stop_after: int = 3) -> DataFrame:
     """Run the versioned plan-document load, stop it after ``stop_after``
     committed loads with the next load's state half written (uncommitted),

@@ -170,14 +170,16 @@ def build_units(current_unit_rows: DataFrame, descriptions: DataFrame) -> DataFr
 
 # ---------------------------------------------------------------- facts and bridges
 
-def build_plans(current_details: DataFrame) -> DataFrame:
-    """One row per plan-array entry of current plan details (repeats kept)."""
+def build_plans(current_details: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per plan-array entry of current plan details (repeats kept),
+    with the ``keep`` columns of the details."""
     ex = current_details.select(
-        "ap_isu_id", "on_check", "laboriousness",
+        *keep, "ap_isu_id", "on_check", "laboriousness",
         F.explode(J.elements(J.parse(AP))).alias("_e"),
     )
     e = F.col("_e")
     return ex.select(
+        *keep,
         F.col("ap_isu_id").alias("app_isu_id"),
         "on_check",
         "laboriousness",

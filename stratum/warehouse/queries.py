@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..sources import pages
 from . import analysis as A
-from . import audits, prerequisites, slices
+from . import audits, catalogue, prerequisites, slices, study_plans
 from . import reports as Rp
 from . import staging as S
 from .model import DETAIL, MARTS, STAGING, Warehouse
@@ -381,6 +381,68 @@ def fetch_paged_listing(spark, base, **kw) -> DataFrame:
     return landed
 
 
+def build_plan_disciplines(spark, base) -> DataFrame:
+    w = _built(spark, base)
+    return w.keep("plan_disciplines", study_plans.build_plan_disciplines(w.plan_blocks.rows), DETAIL)
+
+
+def plan_course_revisions(spark, base) -> DataFrame:
+    return study_plans.plan_course_revisions(_w(spark, base).plan_documents.rows)
+
+
+def plan_assessment_calendar(spark, base) -> DataFrame:
+    w = _w(spark, base)
+    return study_plans.plan_assessment_calendar(w.evaluation_tools, w.course_plans)
+
+
+def plan_responsibility_report(spark, base) -> DataFrame:
+    w = _built(spark, base)
+    return study_plans.plan_responsibility_report(
+        w.mart_plans, w.course_plans, w.mart_courses, w.mart_course_editors, w.plan_descriptions.rows
+    )
+
+
+def intake_year_scorecard(spark, base, years: tuple[int, ...] = (2023, 2024)) -> DataFrame:
+    w = _w(spark, base)
+    return study_plans.intake_year_scorecard(w.plans, w.course_plans, latest_states(w), years)
+
+
+def dashboard_history(spark, base, years: tuple[int, ...] = (2023, 2024)) -> DataFrame:
+    """The dashboard figures of every load day, from all versions kept in staging."""
+    w = _w(spark, base)
+    days = w.raw("plan_docs").select(F.to_date("load_ts").alias("day"))
+    days = days.unionByName(w.raw("plan_detail_responses").select(F.to_date("fetched_at").alias("day")))
+    return study_plans.dashboard_history(w.plan_details.rows, w.course_changes, days, years)
+
+
+def course_catalogue(spark, base, store: str | None = None) -> DataFrame:
+    """The course catalogue, committed to ``store`` in place of the earlier one."""
+    from ..plans.store import TableStore
+    from ..session import run_folder
+
+    w = _built(spark, base)
+    records = catalogue.course_catalogue(
+        w.mart_courses, latest_states(w), w.mart_course_editors, w.course_plans,
+        w.markup_detail.rows, w.online_course_topics, w.evaluation_tools,
+    )
+    return TableStore(spark, store or run_folder(spark, "catalogue")).save("course_catalogue", records, None)
+
+
+def export_marts(spark, base, store: str | None = None) -> DataFrame:
+    """The three marts as CSV files in ``store``, and every row as read back from them."""
+    from ..plans.jobs import export_marts as run
+    from ..session import run_folder
+
+    return run(_w(spark, base, persist=(STAGING, DETAIL, MARTS)), store or run_folder(spark, "export"))
+
+
+def course_mart_changes(spark, base, store: str | None = None) -> DataFrame:
+    from ..plans.mart_changes import course_mart_changes as run
+    from ..session import run_folder
+
+    return run(spark, base, store or run_folder(spark, "course_mart_changes"))
+
+
 def stable_state_ids(spark, base) -> DataFrame:
     from .detail import stable_state_ids as build
 
