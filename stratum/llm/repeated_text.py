@@ -9,26 +9,31 @@ A segment equal to an earlier one repeats in full, which its hash tells. The
 different segments of a name, found where repeated passages begin and end, meet
 in one task with their bytes. There the repeated windows are found by interval
 expansion on a Burrows-Wheeler transform (:mod:`stratum.llm.suffixes`). A name
-with too many different segments for one task has them split into single
-windows, which are equal or have nothing in common.
+with too many different segments for one task has them narrowed down instead:
+they are cut into runs of 16, 4 and at last single windows. Of each length, only
+the first of equal runs goes on, and only where another run shares the text that
+all its windows have in common.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratum.llm.shingles import hash_sums, range_hashes
+from stratum.llm.shingles import hash_sums, mixed, range_hashes
 from stratum.llm.suffixes import equal_windows
 from stratum.llm.tables import written
 
 #: Bytes of the substrings that name a window.
 PIECE = 32
 _SEGMENT = "name long, digest long, id long, start long, size int"
+_RUN = "name long, shared long, digest long, id long, start long, size int, segment binary"
 
 
 def segments(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -47,6 +52,26 @@ def segments(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return named[opens].view(np.int64), range_hashes(sums, opens, ends + length - 1).view(np.int64), opens, ends - opens
 
 
+def cut_runs(name: int, data: bytes, length: int, size: int) -> Iterator[tuple[int, int, int, int]]:
+    """Runs of at most ``size`` neighbouring windows of a segment.
+
+    Gives the text shared by all windows that such a run can have, the digest
+    of the run itself, its start and its number of windows. Runs are cut at
+    fixed distances from the piece that names the segment, so equal windows
+    of two segments always lie in runs with the same shared text.
+    """
+    sums = hash_sums(np.frombuffer(data, np.uint8))
+    pieces = range_hashes(sums, slice(0, len(data) - PIECE + 1), slice(PIECE, None)).view(np.int64)
+    piece, count = int(np.argmax(pieces == name)), len(data) - length + 1
+    runs = (piece - np.arange(count)) // size
+    opens = np.flatnonzero(np.concatenate([[True], runs[1:] != runs[:-1]]))
+    ends, runs = np.append(opens[1:], count), runs[opens]
+    farthest = np.minimum(runs * size + size - 1, length - PIECE)
+    shared = mixed(range_hashes(sums, piece - runs * size, piece - farthest + length) + runs.astype(np.uint64))
+    digests = range_hashes(sums, opens, ends + length - 1)
+    return zip(shared.view(np.int64), digests.view(np.int64), opens, ends - opens)
+
+
 def _repeats(rows: pd.DataFrame, length: int, most_bytes: int) -> Iterator[pd.DataFrame]:
     """Ranges of bytes covered by repeated windows, from different segments ordered by name."""
     sizes, names = rows["segment"].str.len().to_numpy() + 1, rows["name"].to_numpy()
@@ -92,7 +117,7 @@ def remove_repeats(
     remaining bytes; a cut may fall inside a character).
 
     ``most_bytes`` is the text that one transform takes, ``most_segments`` the
-    number of different segments of a name from which they are split up;
+    number of different segments of a name from which they are narrowed down;
     neither changes the result.
 
     Null and empty texts are no bytes. Texts shorter than ``length`` stay.
@@ -111,24 +136,36 @@ def remove_repeats(
                 if found:
                     yield pd.DataFrame(dict(zip(("name", "digest", "id", "start", "size"), map(np.concatenate, zip(*found)))))
 
-    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Every window of the segments as a segment of its own."""
-        for batch in batches:
-            for at in range(0, len(batch), 1000):
-                found = []
-                for name, row_id, start, data in batch[["name", "id", "start", "segment"]].iloc[at : at + 1000].itertuples(index=False):
-                    starts = np.arange(len(data) - length + 1)
-                    digest = range_hashes(hash_sums(np.frombuffer(data, np.uint8)), starts, starts + length).view(np.int64)
-                    found.append((np.full(len(starts), name), digest, np.full(len(starts), row_id), start + starts))
-                yield pd.DataFrame(dict(zip(("name", "digest", "id", "start"), map(np.concatenate, zip(*found))))).assign(size=np.int32(1))
+    def runs(size: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+        def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for at in range(0, len(batch), 2000):
+                    found = []
+                    for name, row_id, start, data in batch.iloc[at : at + 2000].itertuples(index=False):
+                        for shared, digest, a, n in cut_runs(name, data, length, size):
+                            found.append((name, shared, digest, row_id, start + a, n, data[a : a + n + length - 1]))
+                    yield pd.DataFrame(found, columns=["name", "shared", "digest", "id", "start", "size", "segment"])
+
+        return cut
+
+    def narrowed(crowded: DataFrame) -> Iterator[DataFrame]:
+        """Ranges of repeated windows among segments that are too many for one task."""
+        size = 4 ** max(0, int(math.log(length - PIECE + 1, 4)) - 1)
+        while size:
+            cut = written(crowded.mapInPandas(runs(size), _RUN), "runs")
+            first = written(cut.groupBy("shared", "digest").agg(F.min(F.struct("id", "start", "size", "name", "segment")).alias("first")), "first_runs")
+            yield later(cut, first, "shared")
+            several = first.groupBy("shared").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+            crowded = first.join(several, "shared", "left_semi").select("first.name", "first.id", "first.start", "first.segment")
+            size //= 4
 
     def firsts(rows: DataFrame) -> DataFrame:
         """The earliest of equal segments."""
         return rows.groupBy("name", "digest").agg(F.min(F.struct("id", "start", "size")).alias("first"))
 
-    def later(rows: DataFrame, first: DataFrame) -> DataFrame:
+    def later(rows: DataFrame, first: DataFrame, group: str = "name") -> DataFrame:
         """Ranges of the segments that equal an earlier one."""
-        again = rows.join(first, ["name", "digest"]).where("id != first.id or start != first.start")
+        again = rows.join(first.select(group, "digest", "first"), [group, "digest"]).where("id != first.id or start != first.start")
         return again.select("id", "start", (F.col("start") + F.col("size") + length - 1).alias("end"))
 
     def sliced(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -169,10 +206,10 @@ def remove_repeats(
     )
     edges = texts.join(parts, "id").mapInPandas(sliced, "name long, id long, start long, segment binary, many boolean")
     edges = written(edges, "different_segments")
-    single = edges.where("many").mapInPandas(windows, _SEGMENT)
+    crowded = edges.where("many").select("name", "id", "start", "segment")
     partly = edges.where("not many").drop("many").repartition("name").sortWithinPartitions("name")
 
-    ranges = later(shared, first).unionByName(later(single, firsts(single)))
+    ranges = reduce(DataFrame.unionByName, narrowed(crowded), later(shared, first))
     ranges = ranges.unionByName(partly.mapInPandas(repeats, "id long, start long, end long"))
     ranges = written(ranges.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("ranges")), "repeats")
 

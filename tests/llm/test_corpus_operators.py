@@ -218,7 +218,7 @@ def test_repeated_bytes_equal_brute_force(docs, rows):
             seen.add(window)
         kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
         want[i] = (len(data), int(gone.sum()), int((np.diff(gone.astype(int), prepend=0) == 1).sum()), hashlib.sha256(kept).hexdigest())
-    for most_segments in (500, 2):  # names met in one task, or split into windows
+    for most_segments in (500, 2):  # names met in one task, or narrowed down
         found = repeated_text.remove_repeats(docs, most_segments=most_segments).collect()
         assert {r[0]: (r[1], r[2], r[3], hashlib.sha256(r[4]).hexdigest()) for r in found} == want
 
