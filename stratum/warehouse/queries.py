@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources import pages
+from ..sources.tables import table_pattern
 from . import analysis as A
 from . import audits, catalogue, prerequisites, slices, study_plans
 from . import reports as Rp
@@ -514,7 +515,7 @@ def stream_course_change_log(spark, base) -> DataFrame:
     from ..session import run_folder
     from ..streaming.loads import stream_course_change_log as run
 
-    return run(spark, base, run_folder(spark, "stream_course_change_log"), "plan_docs.parquet")
+    return run(spark, table_pattern(base, "plan_docs"), run_folder(spark, "stream_course_change_log"), "*")
 
 
 def stream_response_failures(spark, base) -> DataFrame:

@@ -19,3 +19,10 @@ def test_stream_approved_course_trend(spark):
     bulk = Q.approved_course_trend(spark, folder, "minute")
     assert bulk.count() > 0
     assert rows_of_spark(Q.stream_approved_course_trend(spark, folder)) == rows_of_spark(bulk)
+
+
+def test_stream_course_change_log(spark):
+    folder = plan_documents(spark)
+    bulk = Q.stage_course_changes(spark, folder)
+    assert bulk.count() > 0
+    assert rows_of_spark(Q.stream_course_change_log(spark, folder)) == rows_of_spark(bulk)
