@@ -508,7 +508,7 @@ def stream_plan_document_versions(spark, base) -> DataFrame:
     from ..session import run_folder
     from ..streaming.loads import stream_plan_document_versions as run
 
-    return run(spark, base, run_folder(spark, "stream_plan_document_versions"), "plan_docs.parquet")
+    return run(spark, table_pattern(base, "plan_docs"), run_folder(spark, "stream_plan_document_versions"), "*")
 
 
 def stream_course_change_log(spark, base) -> DataFrame:

@@ -26,3 +26,10 @@ def test_stream_course_change_log(spark):
     bulk = Q.stage_course_changes(spark, folder)
     assert bulk.count() > 0
     assert rows_of_spark(Q.stream_course_change_log(spark, folder)) == rows_of_spark(bulk)
+
+
+def test_stream_plan_document_versions(spark):
+    folder = plan_documents(spark)
+    bulk = Q.stage_plan_documents(spark, folder)
+    assert bulk.count() > 0
+    assert rows_of_spark(Q.stream_plan_document_versions(spark, folder)) == rows_of_spark(bulk)
