@@ -28,11 +28,7 @@ def stream_response_failures(spark: SparkSession, base: str, root: str) -> DataF
     store = TableStore(spark, f"{root}/tables")
     parts = []
     for name in RESPONSE_LOGS:
-        s = (
-            spark.readStream.schema(RAW_TABLES[name])
-            .option("pathGlobFilter", f"{name}.parquet")
-            .parquet(base)
-        )
+        s = spark.readStream.schema(RAW_TABLES[name]).parquet(table_pattern(base, name))
         parts.append(R.classify(s, R.PER_KEY).select(F.lit(name).alias("source"), "fetched_at", "reason"))
     allr = parts[0]
     for p in parts[1:]:

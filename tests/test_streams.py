@@ -33,3 +33,11 @@ def test_stream_plan_document_versions(spark):
     bulk = Q.stage_plan_documents(spark, folder)
     assert bulk.count() > 0
     assert rows_of_spark(Q.stream_plan_document_versions(spark, folder)) == rows_of_spark(bulk)
+
+
+def test_stream_response_failures(spark):
+    # answers made up for the test
+    answers = [{"key": 1, "fetched_at": at(2), "status": status, "body": '{"id": 1}'} for status in (200, 500)]
+    folder = raw_folder(spark, plan_detail_responses=answers, markup_responses=answers[1:])
+    found = {(r["source"], r["window_start"]): (r["responses"], r["failed"]) for r in Q.stream_response_failures(spark, folder).collect()}
+    assert found == {("plan_detail_responses", at(2)): (2, 1), ("markup_responses", at(2)): (1, 1)}
