@@ -4,6 +4,9 @@ Pairs are found by pivotal grams. A word's prefix is its three rarest pairs of
 neighbouring letters (bigrams), its pivots two of them that don't overlap. One
 changed letter spoils at most one pivot, so of two near words the one whose
 prefix ends with the rarer bigram has a pivot in the other's prefix.
+
+Joins ask for a merge: both sides grow with the vocabulary. Compressed files make
+them look small enough to broadcast, which would gather them on the driver.
 """
 
 from __future__ import annotations
@@ -91,7 +94,7 @@ def near_words(words: DataFrame) -> DataFrame:
     picked = written(words.select("word", "n", grams("word").alias("grams")).select("word", "n", "grams.*"), "word_grams")
     index, probes = _keyed(picked, "prefix", 0).alias("a"), _keyed(picked, "pivots", 1).alias("b")
     found = index.join(
-        probes,
+        probes.hint("merge"),
         (F.col("a.key") == F.col("b.key"))
         & (F.col("b.last") <= F.col("a.last"))
         & ((F.col("a.place") == F.col("b.place")) | (F.col("a.rest") == F.col("b.rest")))
@@ -140,7 +143,7 @@ def group_variants(
         F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best")
     )
     follows = -F.col("best.less") >= times * F.col("n")
-    formed = words.join(near, "word", "left").select(
+    formed = words.join(near.hint("merge"), "word", "left").select(
         "word",
         F.when(follows, F.col("best.near")).alias("form"),
         "n",
@@ -149,7 +152,7 @@ def group_variants(
     )
     formed = written(formed, "word_forms")
     roots = _ends(formed.where("form is not null").select("word", F.col("form").alias("root")))
-    return formed.join(roots, "word", "left").select(
+    return formed.join(roots.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"
     )
 
@@ -162,7 +165,7 @@ def _ends(links: DataFrame) -> DataFrame:
     """
     while True:
         onward = links.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        joined = links.join(onward, "root", "left")
+        joined = links.join(onward.hint("merge"), "root", "left")
         links = written(joined.select("word", F.coalesce("further", "root").alias("root"), F.col("further").isNotNull().alias("moved")), "word_roots")
         if links.where("moved").isEmpty():
             return links.select("word", "root")

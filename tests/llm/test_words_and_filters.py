@@ -106,6 +106,15 @@ def test_spelling_variants_equal_brute_force(spark):
     assert spelling.group_variants(table.limit(0)).count() == 0
 
 
+def test_spelling_variants_gather_no_table_on_the_driver(spark, capsys):
+    table = spark.createDataFrame([("letter", 9), ("leter", 3), ("lettr", 3)], "word string, n long")
+    for result in (spelling.near_words(table), spelling.group_variants(table)):
+        result.collect()
+        result.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_words_are_runs_of_latin_letters(spark, docs):
     texts = spark.createDataFrame([("Été ÉTÉ x1y", "a"), ("été-X", "b"), (None, "c"), ("文字", "d")], "text string, n string")
     assert dict(map(tuple, spelling.count_words(texts).collect())) == {"Été": 1, "ÉtÉ": 1, "x": 2, "y": 1, "été": 1}
