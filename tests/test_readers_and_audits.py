@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 import tempfile
 
 from conftest import data_dir
@@ -93,6 +94,14 @@ def test_nested_units_become_one_row_per_course(spark):
     assert sorted(found, key=str) == sorted([(7, "A ", course), (7, "A ", course), (7, "A ", {})], key=str) and bad.count() == 2
 
 
+def test_unfolded_courses_do_not_copy_their_unit(spark, capsys):
+    body = json.dumps([{"fak_id": 1, "fak_title": "a", "work_programs": [{"id": 1}, {"id": 2}]}])
+    texts = spark.createDataFrame([(at(2), body)], "load_ts timestamp_ntz, body string")
+    read_unit_documents(texts)[0].explain()
+    carried = re.search(r"Generate explode\(.*\), \[(.*?)\], false", capsys.readouterr().out)[1]
+    assert re.sub(r"#\w+", "", carried) == "load_ts, fak_id, fak_title"
+
+
 def markup(spark, *rows):
     """Rows of (id, code, items required, items taught); text stands for itself."""
     def items(value):
