@@ -11,7 +11,10 @@ a pair at similarity 0.75 shares none with a probability of 5 in a million.
 Buckets are never expanded into pairs: a member is first compared with one hub
 of its buckets, and links are joined into components. After a few turns with
 other hubs, only members still outside the largest component of their bucket
-are compared with the rest. Links are confirmed on the full shingle sets.
+are compared with the rest. There, parities of the shingles in 1024 cells give
+a lower bound on how many shingles two texts don't share, so edited copies just
+below the limit are told apart before they become pairs. Links are confirmed on
+the full shingle sets.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratum.llm.components import connected_components
@@ -35,6 +38,10 @@ MOST_DIFFERENT_BITS = 56
 #: Comparisons with one hub per bucket before members meet all others.
 HUB_TURNS = 3
 PLACES = 1 << 20
+#: Cells of a parity sketch.
+CELLS = 1024
+#: Bits of the bitmap that :func:`_narrowed` sends to all executors, as a power of two.
+BITMAP = 24
 
 _values = np.random.default_rng(11).permutation(PLACES).astype(np.uint32)
 _RUNS = np.lib.stride_tricks.sliding_window_view(np.concatenate([_values, _values[:COORDINATES]]), COORDINATES)
@@ -58,6 +65,16 @@ def band_keys(coordinates: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """One bit per cell: whether it holds an odd number of the shingles.
+
+    Shingles that two sets share cancel out, so the sets differ in at least as
+    many shingles as their parities do in bits.
+    """
+    held = np.bincount((shingles % np.uint64(CELLS)).astype(np.intp), minlength=CELLS)
+    return np.packbits((held & 1).astype(bool)).view(np.int64)
+
+
 def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
@@ -76,11 +93,27 @@ def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for at in range(0, len(batch), 500):
             part = batch.iloc[at : at + 500]
-            yield pd.DataFrame({"id": part["id"], "shingles": [shingle_set(t).view(np.int64) for t in part["text"]]})
+            sets = [shingle_set(t) for t in part["text"]]
+            yield pd.DataFrame({
+                "id": part["id"], "size": [len(s) for s in sets], "parity": [parities(s) for s in sets],
+                "shingles": [s.view(np.int64) for s in sets],
+            })
 
 
-def _different_bits(a: str, b: str) -> Column:
-    return sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(COORDINATES // 64)), F.lit(0))
+def _different_bits(a: str, b: str, size: int = COORDINATES) -> Column:
+    return sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(size // 64)), F.lit(0))
+
+
+def _narrowed(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``id`` is not in ``ids``; all others stay.
+
+    The ids are hashed onto a bitmap of fixed size that every executor gets.
+    A join with few ids then doesn't have to shuffle all ``rows``.
+    """
+    place = F.xxhash64("id").bitwiseAND(F.lit((1 << BITMAP) - 1))
+    word, bit = F.shiftright(place, 6), place.bitwiseAND(F.lit(63)).cast("int")
+    held = ids.groupBy(word.alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("held"))
+    return rows.join(F.broadcast(held), (word == F.col("word")) & (F.getbit("held", bit) == 1), "left_semi")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: int = 75) -> DataFrame:
@@ -103,18 +136,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = signed.where("n_shingles > 0").groupBy("digest").agg(F.min("id").alias("class"))
     leaders = signed.join(classes.select(F.col("class").alias("id")).distinct(), "id", "left_semi").dropDuplicates(["id"])
     bands = leaders.select("id", F.explode("keys").alias("key"))
-    buckets = bands.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    placed = written(bands.join(buckets, "key").select("key", "id"), "buckets")
+    members = F.count(F.lit(1)).over(Window.partitionBy("key"))
+    placed = written(bands.withColumn("members", members).where("members > 1").select("key", "id"), "buckets")
 
     bits = leaders.join(placed.select("id").distinct(), "id", "left_semi").select("id", "bits")
     bits = written(bits, "bits")
-    sets = texts.join(bits.select("id"), "id", "left_semi").dropDuplicates(["id"])
-    sets = written(sets.mapInPandas(_sets, f"id {id_type}, shingles array<long>"), "shingles")
+    sets = _narrowed(texts, bits).join(bits.select("id"), "id", "left_semi").dropDuplicates(["id"])
+    sets = written(sets.mapInPandas(_sets, f"id {id_type}, size long, parity array<long>, shingles array<long>"), "shingles")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """Pairs ``a``, ``b`` whose full sets are similar enough."""
-        one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a"))
-        two = sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b"))
+        pairs = written(pairs, "pairs")
+        asked = _narrowed(sets, pairs.select(F.explode(F.array("a", "b")).alias("id")))
+        one = asked.select(F.col("id").alias("a"), F.col("shingles").alias("set_a"))
+        two = asked.select(F.col("id").alias("b"), F.col("shingles").alias("set_b"))
         common, size = F.size(F.array_intersect("set_a", "set_b")), F.size("set_a") + F.size("set_b")
         both = pairs.join(one, "a").join(two, "b").select("a", "b", size.alias("size"), common.alias("common"))
         return both.where(100 * F.col("common") >= similarity * (F.col("size") - F.col("common"))).select("a", "b")
@@ -145,14 +180,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         links = written(more if links is None else links.unionByName(more), "hub_links")
 
     # what is still outside the largest component of a bucket meets all others there
-    still = open_buckets(links)
-    apart = still.where("component != largest").select(
-        "key", F.col("id").alias("a"), F.col("component").alias("component_a"), F.col("bits").alias("bits_a")
+    still = open_buckets(links).join(sets.select("id", "size", "parity"), "id")
+    apart, others = (
+        rows.select(F.col("key").alias(f"key_{x}"), *(F.col(c).alias(f"{c}_{x}") for c in ("id", "component", "bits", "size", "parity")))
+        for rows, x in ((still.where("component != largest"), "a"), (still, "b"))
     )
-    others = still.select(F.col("key").alias("key_b"), F.col("id").alias("b"), F.col("component").alias("component_b"), F.col("bits").alias("bits_b"))
+    # similar sets differ in at most this share of their sizes
+    few = (100 + similarity) * _different_bits("parity_a", "parity_b", CELLS) <= (100 - similarity) * (F.col("size_a") + F.col("size_b"))
     rest = apart.join(
-        others, (F.col("key") == F.col("key_b")) & (F.col("component_a") != F.col("component_b")) & (near <= MOST_DIFFERENT_BITS)
-    ).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        others, (F.col("key_a") == F.col("key_b")) & (F.col("component_a") != F.col("component_b")) & (near <= MOST_DIFFERENT_BITS) & few
+    ).select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
     components = connected_components(links.unionByName(confirmed(rest)))
 
     found = signed.select("id", "n_shingles", "digest").join(classes, "digest", "left")

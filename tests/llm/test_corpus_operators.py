@@ -63,6 +63,38 @@ def test_near_duplicates_equal_brute_force(docs, rows):
     assert {r["doc_id"]: r["n_shingles"] for r in found} == {i: len(s) for i, s in sets.items()}
 
 
+def test_edited_copies_below_the_limit_make_few_pairs(spark, monkeypatch):
+    base, rng = words(1, 150), np.random.default_rng(5)
+    rows = []
+    for i in range(200):  # copies of a made-up text with three words changed each
+        text = list(base)
+        for at in rng.choice(150, 3, replace=False):
+            text[at] = f"w{i}x{at}"
+        rows.append((i, " ".join(text)))
+    sets = {i: set(shingle_set(t).tolist()) for i, t in rows}
+    group = {i: i for i in sets}
+    near_limit = 0
+    for a in sets:
+        for b in range(a):
+            common, union = len(sets[a] & sets[b]), len(sets[a] | sets[b])
+            near_limit += 100 * common >= 74 * union
+            if 100 * common >= 75 * union:
+                low, high = sorted((group[a], group[b]))
+                group = {i: low if g == high else g for i, g in group.items()}
+    compared, write = [], near_duplicates.written
+
+    def counted(df, job):
+        table = write(df, job)
+        if job == "pairs":
+            compared.append(table.count())
+        return table
+
+    monkeypatch.setattr(near_duplicates, "written", counted)
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == group
+    assert compared and max(compared) <= near_limit < 1000  # of 19,900 pairs in all
+
+
 def test_pipeline_keeps_rows_without_an_id_of_their_own(spark):
     texts = [" ".join(words(i, 40)) for i in range(70, 76)]
     table = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (9, texts[4]), (8, texts[4]), (None, texts[4]), (None, texts[5])]
