@@ -19,10 +19,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratum.llm.tables import free_names, written
+from stratum.llm.tables import free_names, text_function, written
 
 UNKNOWN = "und"
 #: Trigram bins; a power of two.
@@ -127,10 +128,6 @@ def identify_languages(
     docs = docs.drop("language", "language_p")
     scores, said, at_host, at_suffix, best = names = free_names(docs, "scores", "said", "host_key", "suffix_key", "best")
 
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series([model.scores(t) if t else None for t in texts], dtype="object")
-
     def key(value: Column | None) -> Column:
         return F.lit("") if value is None else F.coalesce(value.cast("string"), F.lit(""))
 
@@ -139,9 +136,8 @@ def identify_languages(
 
     code = F.lit("") if declared is None else language_code(declared)
     known = F.when(code.isin(languages), code).otherwise("") if languages else F.lit("")
-    # texts are scored once for the counts and once more for the result, which costs less than writing them;
-    # called nondeterministic, the function is evaluated once per pass whatever reads its result
-    score_texts = F.pandas_udf(score, "array<double>").asNondeterministic()
+    # texts are scored once for the counts and once more for the result, which costs less than writing them
+    score_texts = text_function(lambda t: model.scores(t) if t else None, "array<double>", pa.list_(pa.float64()))
     scored = docs.withColumns({scores: score_texts(F.col(text_col)), said: known, at_host: key(host), at_suffix: key(suffix)})
     scored = scored.withColumn(best, first_greatest(F.col(scores)))
 

@@ -23,13 +23,13 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratum.llm.components import connected_components
 from stratum.llm.shingles import mixed, shingle_set
-from stratum.llm.tables import written
+from stratum.llm.tables import TEXTS_AT_ONCE, written
 
 BANDS, ROWS = 32, 4
 COORDINATES = 256
@@ -75,29 +75,40 @@ def parities(shingles: np.ndarray) -> np.ndarray:
     return np.packbits((held & 1).astype(bool)).view(np.int64)
 
 
-def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+_LONGS = pa.list_(pa.int64())
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[str | None]]]:
+    """Ids and texts, a few at a time, so that a large batch never becomes Python strings at once."""
     for batch in batches:
+        for at in range(0, len(batch), TEXTS_AT_ONCE):
+            part = batch.slice(at, TEXTS_AT_ONCE)
+            yield part["id"], part["text"].to_pylist()
+
+
+def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for ids, texts in _parts(batches):
         rows = []
-        for row_id, text in zip(batch["id"], batch["text"]):
+        for text in texts:
             shingles = shingle_set(text) if text else ()
             if not len(shingles):
-                rows.append((row_id, 0, None, None, None))
+                rows.append((0, None, None, None))
                 continue
             coordinates = signature(shingles)
             bits = np.packbits((coordinates & 1).astype(bool)).view(np.int64)
-            rows.append((row_id, len(shingles), hashlib.blake2b(shingles, digest_size=16).digest(), band_keys(coordinates), bits))
-        yield pd.DataFrame(rows, columns=["id", "n_shingles", "digest", "keys", "bits"])
+            rows.append((len(shingles), hashlib.blake2b(shingles, digest_size=16).digest(), band_keys(coordinates), bits))
+        columns = [pa.array(c, kind) for c, kind in zip(zip(*rows), (pa.int64(), pa.binary(), _LONGS, _LONGS))]
+        yield pa.record_batch([ids, *columns], ["id", "n_shingles", "digest", "keys", "bits"])
 
 
-def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for at in range(0, len(batch), 500):
-            part = batch.iloc[at : at + 500]
-            sets = [shingle_set(t) for t in part["text"]]
-            yield pd.DataFrame({
-                "id": part["id"], "size": [len(s) for s in sets], "parity": [parities(s) for s in sets],
-                "shingles": [s.view(np.int64) for s in sets],
-            })
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for ids, texts in _parts(batches):
+        sets = [shingle_set(t) for t in texts]
+        columns = [
+            pa.array([len(s) for s in sets], pa.int64()), pa.array([parities(s) for s in sets], _LONGS),
+            pa.array([s.view(np.int64) for s in sets], _LONGS),
+        ]
+        yield pa.record_batch([ids, *columns], ["id", "size", "parity", "shingles"])
 
 
 def _different_bits(a: str, b: str, size: int = COORDINATES) -> Column:
@@ -129,7 +140,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = docs.schema[id_col].dataType.simpleString()
     signed = written(
-        texts.mapInPandas(_signatures, f"id {id_type}, n_shingles long, digest binary, keys array<long>, bits array<long>"),
+        texts.mapInArrow(_signatures, f"id {id_type}, n_shingles long, digest binary, keys array<long>, bits array<long>"),
         "signatures",
     )
     # equal sets are one class, named after its smallest id
@@ -142,7 +153,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     bits = leaders.join(placed.select("id").distinct(), "id", "left_semi").select("id", "bits")
     bits = written(bits, "bits")
     sets = _narrowed(texts, bits).join(bits.select("id"), "id", "left_semi").dropDuplicates(["id"])
-    sets = written(sets.mapInPandas(_sets, f"id {id_type}, size long, parity array<long>, shingles array<long>"), "shingles")
+    sets = written(sets.mapInArrow(_sets, f"id {id_type}, size long, parity array<long>, shingles array<long>"), "shingles")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """Pairs ``a``, ``b`` whose full sets are similar enough."""

@@ -19,12 +19,12 @@ import hashlib
 import math
 import re
 import string
-from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stratum.llm.tables import text_function
 
 #: Kinds of spans, in their order where two spans start together.
 KINDS = ("assign", "access", "hex", "random")
@@ -57,6 +57,7 @@ _INDEX = [({c: i for i, c in enumerate(alphabet)}, wording) for alphabet, wordin
 
 #: ``token`` is a hash that tells candidates apart.
 SPANS = "array<struct<kind:string,start:int,end:int,log_p:double,token:binary>>"
+_ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "log_p": pa.float64(), "token": pa.binary()}))
 
 
 def _normal_tail(z: float) -> float:
@@ -154,13 +155,8 @@ def discovery_limits(candidates: DataFrame, rate: float) -> dict[int, float]:
 
 def _scanned(docs: DataFrame, text_col: str) -> DataFrame:
     """``docs`` with all spans and candidates in the column ``spans``."""
-
-    def scan_all(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series([_with_tokens(t) if t else [] for t in texts], dtype="object")
-
-    # called nondeterministic, the function is evaluated once whatever reads its result
-    return docs.drop("spans").withColumn("spans", F.pandas_udf(scan_all, SPANS).asNondeterministic()(F.col(text_col)))
+    spans = text_function(lambda t: _with_tokens(t) if t else [], SPANS, _ARROW_SPANS)
+    return docs.drop("spans").withColumn("spans", spans(F.col(text_col)))
 
 
 def _limits(docs: DataFrame, text_col: str, rate: float) -> dict[int, float]:
@@ -190,11 +186,8 @@ def find_secrets(docs: DataFrame, text_col: str = "text", rate: float = 0.01) ->
 def redact_secrets(docs: DataFrame, text_col: str = "text", mark: str = "[secret]", rate: float = 0.01) -> DataFrame:
     """``docs`` with every secret in the text replaced by ``mark``; same columns."""
     limits = _limits(docs, text_col, rate)
-
-    def redact(texts: pd.Series) -> pd.Series:
-        return pd.Series([_without(t, limits, mark) if t else t for t in texts], dtype="object")
-
-    return docs.withColumn(text_col, F.pandas_udf(redact, "string").asNondeterministic()(F.col(text_col)))
+    redact = text_function(lambda t: _without(t, limits, mark) if t else t, "string", pa.string())
+    return docs.withColumn(text_col, redact(F.col(text_col)))
 
 
 def _without(text: str, limits: dict[int, float], mark: str) -> str:

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from typing import Any
+
+import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratum.session import run_folder
 
+#: Texts of a batch that become Python strings at a time.
+TEXTS_AT_ONCE = 256
+
 
 def written(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to a fresh shared folder and read it back.
@@ -21,6 +28,25 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def text_function(function: Callable[[str | None], Any], kind: str, arrow_kind: pa.DataType) -> Callable[[Column], Column]:
+    """A column function that applies ``function`` to every text, nulls included.
+
+    ``kind`` and ``arrow_kind`` both name the type of its results. Texts come in
+    large batches; only a few at a time become Python strings, and their
+    results leave before the next ones are read, so a worker stays small.
+
+    The function is called nondeterministic, so Spark evaluates it once
+    whatever reads its result.
+    """
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for at in range(0, len(texts), TEXTS_AT_ONCE):
+                yield pa.array([function(t) for t in texts.slice(at, TEXTS_AT_ONCE).to_pylist()], arrow_kind)
+
+    return F.arrow_udf(apply, kind).asNondeterministic()
+
+
 def with_row_key(df: DataFrame) -> tuple[DataFrame, str]:
     """``df`` with a column that tells all rows apart, and its name.
 

@@ -5,6 +5,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from stratum.llm import (
 )
 from stratum.llm.shingles import shingle_set
 from stratum.llm.suffixes import equal_windows
+from stratum.llm.tables import text_function
 
 DOCS = "doc_id long, text string, Key string, size string"
 
@@ -200,6 +202,16 @@ def test_secrets_by_form_and_by_randomness(spark):
     assert clean[3] == "key [secret] end" and clean[0] is None
 
 
+def test_texts_of_a_large_batch_are_read_a_few_at_a_time(spark):
+    held = text_function(lambda t: t and t.upper(), "string", pa.string())
+    results = held.func(iter([pa.array(["text", None] * 5000)]))
+    assert max(len(part) for part in results) <= 256
+    # made-up passwords, none of them in use
+    docs = spark.createDataFrame([(i, f"{i} password=made{i:05}up end" if i % 3 else None) for i in range(3000)], "doc_id long, text string")
+    clean = {r["doc_id"]: r["text"] for r in secrets.redact_secrets(docs.coalesce(1)).collect()}
+    assert clean == {i: f"{i} [secret] end" if i % 3 else None for i in range(3000)}
+
+
 def test_copies_of_an_ordinary_token_hide_no_secret(spark):
     # a made-up key, not in use
     token, path = "VMoulCcR37T7br7Wz6MYslBix7uackWwsg", "src/main/resources/messages/errors"
