@@ -62,6 +62,23 @@ def test_versioned_load_rewrites_only_live_rows(spark):
     assert spark.read.parquet(*segs[:-1]).where("is_current").count() == 0
 
 
+def test_a_load_is_written_in_few_files(spark):
+    """However many shuffle partitions the session has."""
+    docs = spark.range(600).selectExpr("id", "explode(array(2, 3)) as day").selectExpr(
+        "make_timestamp_ntz(2024, 9, day, 1, 0, 0) as load_ts", "1 as page", "id",
+        "'[]' as academic_plan_in_field_of_study", "concat('[', day, ']') as wp_in_academic_plan",
+    )
+    store, partitions = TableStore(spark, scratch()), spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        Jb.apply_loads(spark, store, Jb.PLAN_DOCUMENTS, docs)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    head = store.read_head("plan_documents")
+    assert head.count() == 600
+    assert len(head.inputFiles()) <= spark.sparkContext.defaultParallelism
+
+
 def test_change_log_side_table_and_its_fallback(spark):
     folder = data_dir(SF)
     root = scratch()

@@ -93,6 +93,28 @@ def test_scd2_fold_equals_bulk_and_replay_is_noop(spark):
     assert rows(again) == rows(state)
 
 
+def test_scd2_merge_compares_canonical_forms(spark):
+    table = "k int, a string, valid_from int, is_current boolean"
+    state = spark.createDataFrame(
+        [(1, '{"x": 1, "y": 2}', 10, True), (2, "[1]", 10, True), (3, None, 10, True), (None, "[]", 10, True)], table
+    )
+    batch = spark.createDataFrame(
+        [(1, '{"y":2,"x":1}', 20), (2, "[2]", 20), (3, None, 20), (4, "[]", 20), (None, "[]", 20)],
+        "k int, a string, valid_from int",
+    )
+    got = scd2_merge(state, batch, ["k"], ["a"], form=J.normalized)
+    assert rows(got.where("k is not null")) == [
+        (1, '{"x": 1, "y": 2}', 10, True), (2, "[1]", 10, False), (2, "[2]", 20, True), (3, None, 10, True), (4, "[]", 20, True)
+    ]
+    assert got.where("k is null and is_current").count() == 2  # NULL keys never match
+
+
+def test_only_objects_are_objects(spark):
+    texts = ['{}', '{"a": [1]}', "[]", '[{"a": 1}]', "1", '"{}"', "null", "{", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in J.with_parsed(df, "t", "v").select(J.is_object(F.col("v"))).collect()] == [True] * 2 + [False] * 7
+
+
 GROUP = "u int, d int, title string, item string, ts int"
 
 
